@@ -40,20 +40,10 @@ RECORD_ID = ["topic", "partition", "offset"]
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def _kind(v: Column) -> Column:
-    """Variant type name of a value (``STRING``, ``BIGINT``, ``OBJECT<...>``, ...)."""
-    return F.schema_of_variant(v)
-
-
-def _field(after: Column, name: str) -> Column:
-    return F.try_variant_get(after, f"$.{name}", "variant")
-
-
-def bind_field(after: Column, field: T.StructField) -> tuple[Column, Column]:
-    """Typed value of one row-image field, and a flag that the field rejects the
-    record (only a non-decimal string in a ``DOUBLE`` field does)."""
-    raw = _field(after, field.name)
-    kind = _kind(raw)
+def bind_field(raw: Column, kind: Column, field: T.StructField) -> tuple[Column, Column]:
+    """Typed value of one row-image field from its variant ``raw`` and type name
+    ``kind``, and a flag that the field rejects the record (only a non-decimal
+    string in a ``DOUBLE`` field does)."""
     if isinstance(field.dataType, T.StringType):
         return F.when(kind == "STRING", F.try_variant_get(raw, "$", "string")), F.lit(False)
     if isinstance(field.dataType, T.DoubleType):
@@ -67,83 +57,123 @@ def bind_field(after: Column, field: T.StructField) -> tuple[Column, Column]:
     raise TypeError(f"no binding rule for {field.dataType}")
 
 
+def _bind_image(df: DataFrame, after: str, image: T.StructType) -> tuple[DataFrame, list, Column]:
+    """Add one variant and one type-name column per image field, each computed once
+    (separate projections, which the optimizer keeps apart because they are reused),
+    and return the typed values and the combined reject flag."""
+    raw_cols = {f.name: f"_raw_{f.name}" for f in image.fields}
+    kind_cols = {f.name: f"_kind_{f.name}" for f in image.fields}
+    df = df.select("*", *[F.try_variant_get(F.col(after), f"$.{f.name}", "variant")
+                          .alias(raw_cols[f.name]) for f in image.fields])
+    df = df.select("*", *[F.schema_of_variant(F.col(raw_cols[f.name])).alias(kind_cols[f.name])
+                          for f in image.fields])
+    bound = [bind_field(F.col(raw_cols[f.name]), F.col(kind_cols[f.name]), f)
+             for f in image.fields]
+    rejected = F.lit(False)
+    for _, flag in bound:
+        rejected = rejected | F.coalesce(flag, F.lit(False))
+    return df, [value.alias(f.name) for (value, _), f in zip(bound, image.fields)], rejected
+
+
 def parse_records(records: DataFrame, image: T.StructType) -> DataFrame:
     """Add ``status``, ``extra_fields``, ``op`` and ``row`` (the typed row image,
     null unless the status is ``ok``) to every topic record.  Columns of the record
-    are kept; nothing is deduplicated here."""
+    are kept; nothing is deduplicated or filtered here.
+
+    The value is parsed once.  Filter the result only after an aggregate (such as
+    the per-record deduplication): a filter directly on ``status`` would be pushed
+    below these projections with the parse inlined into its condition.
+    """
     text = F.col("value").cast("string")
-    parsed = records.withColumn(
-        "_doc", F.when(F.is_valid_utf8(text), F.try_parse_json(text)))
-    after = F.try_variant_get(F.col("_doc"), "$.payload.after", "variant")
-    parsed = parsed.withColumn("_after", after).withColumn(
-        "_keys", F.map_keys(F.try_variant_get(F.col("_after"), "$", "map<string,variant>")))
+    df = records.select("*", F.when(F.is_valid_utf8(text), F.try_parse_json(text)).alias("_doc"))
+    df = df.select("*", F.try_variant_get(F.col("_doc"), "$.payload.after", "variant").alias("_after"),
+                   F.try_variant_get(F.col("_doc"), "$.payload.op", "string").alias("op"))
+    df = df.select("*", F.map_keys(F.try_variant_get(F.col("_after"), "$", "map<string,variant>"))
+                   .alias("_keys"))
+    df, values, rejected = _bind_image(df, "_after", image)
 
     a = F.col("_after")
-    bound = [bind_field(a, f) for f in image.fields]
-    rejects = [flag for _, flag in bound]
-    bad_field = F.lit(False)
-    for flag in rejects:
-        bad_field = bad_field | F.coalesce(flag, F.lit(False))
     is_object = F.col("_keys").isNotNull()
-
     status = (F.when(F.col("value").isNull(), F.lit(TOMBSTONE))
               .when(F.col("_doc").isNull(), F.lit(MALFORMED))
               .when(a.isNull() | (~is_object & ~F.is_variant_null(a)), F.lit(NO_PAYLOAD))
               .when(F.is_variant_null(a), F.lit(DELETE))
-              .when(bad_field, F.lit(BAD_FIELD))
+              .when(rejected, F.lit(BAD_FIELD))
               .otherwise(F.lit(OK)))
     known = F.array(*[F.lit(f.name) for f in image.fields])
     extra = F.array_sort(F.filter(F.col("_keys"), lambda k: ~F.array_contains(known, k)))
-    row = F.struct(*[value.alias(f.name) for (value, _), f in zip(bound, image.fields)])
-    return (parsed
-            .withColumn("status", status)
-            .withColumn("extra_fields", extra)
-            .withColumn("op", F.try_variant_get(F.col("_doc"), "$.payload.op", "string"))
-            .withColumn("row", F.when(F.col("status") == OK, row))
-            .drop("_doc", "_after", "_keys"))
+    helper = [c for c in df.columns if c.startswith("_")]
+    df = df.select("*", status.alias("status"), extra.alias("extra_fields"),
+                   F.struct(*values).alias("_row"))
+    return (df.withColumn("row", F.when(F.col("status") == OK, F.col("_row")))
+            .drop(*helper, "_row"))
+
+
+def triaged(records: DataFrame, image: T.StructType) -> DataFrame:
+    """One row per distinct record with its place, time, ``status``,
+    ``extra_fields``, ``op``, the typed ``row`` (ok records only) and the raw
+    ``value`` (rejected records only, for quarantine).
+
+    Copies of a record are removed here, on parsed rows; the aggregate is partial
+    on the map side, so even a record stored many times costs one row per map task
+    in the shuffle.  Every decode, triage and quarantine view is a filter of this
+    table, so a job that needs several views can write it once and parse each
+    record once.
+    """
+    keep_raw = F.when(F.col("status").isin(*REJECTED), F.col("value"))
+    return (parse_records(records, image)
+            .select(*RECORD_ID, "timestamp", timestamp_to_ms("timestamp").alias("arrival_ms"),
+                    "status", "extra_fields", "op", "row", keep_raw.alias("value"))
+            .dropDuplicates(RECORD_ID))
+
+
+def typed_transactions(triaged_records: DataFrame) -> DataFrame:
+    """Typed transactions (partition, offset, arrival_ms and the five fields, the
+    business time cut to whole seconds) from triaged transaction records."""
+    return (triaged_records.where(F.col("status") == OK)
+            .select("partition", "offset", "arrival_ms", "row.src_acct", "row.dest_acct",
+                    "row.trx_type", "row.amount",
+                    micros_to_seconds(F.col("row.trx_timestamp")).alias("trx_timestamp")))
+
+
+def typed_customers(triaged_records: DataFrame) -> DataFrame:
+    """Typed customer change log (partition, offset, arrival_ms, op and the five
+    fields) from triaged customer records."""
+    return (triaged_records.where(F.col("status") == OK)
+            .select("partition", "offset", "arrival_ms", "op", "row.cif", "row.acct_number",
+                    "row.first_name", "row.last_name", "row.city"))
+
+
+def rejected_records(triaged_records: DataFrame) -> DataFrame:
+    """Records that cannot give a row (malformed, no payload, bad field) with the
+    reason, the record time and the raw bytes.  Deletes and tombstones are not
+    rejected: they carry no row by design."""
+    return (triaged_records.where(F.col("status").isin(*REJECTED))
+            .select(*RECORD_ID, "status", "arrival_ms", "value"))
 
 
 def decode_transactions(records: DataFrame, image: T.StructType) -> DataFrame:
     """Typed transactions from ok records, one per distinct record, keyed by
-    (partition, offset) with ``arrival_ms`` the record time.  Duplicated records are
-    removed after decoding, on narrow typed rows, with map-side partial
-    aggregation."""
-    parsed = parse_records(records, image).where(F.col("status") == OK)
-    typed = parsed.select(
-        "topic", "partition", "offset", timestamp_to_ms("timestamp").alias("arrival_ms"),
-        *[F.col(f"row.{f.name}") for f in image.fields if f.name != "trx_timestamp"],
-        micros_to_seconds(F.col("row.trx_timestamp")).alias("trx_timestamp"))
-    return typed.dropDuplicates(RECORD_ID).drop("topic")
+    (partition, offset) with ``arrival_ms`` the record time."""
+    return typed_transactions(triaged(records, image))
 
 
 def decode_customers(records: DataFrame, image: T.StructType) -> DataFrame:
     """Typed customer change log from ok records, one per distinct record, with the
     record time as ``arrival_ms`` and ``payload.op``."""
-    parsed = parse_records(records, image).where(F.col("status") == OK)
-    typed = parsed.select(
-        "topic", "partition", "offset", timestamp_to_ms("timestamp").alias("arrival_ms"), "op",
-        *[F.col(f"row.{f.name}") for f in image.fields])
-    return typed.dropDuplicates(RECORD_ID).drop("topic")
+    return typed_customers(triaged(records, image))
 
 
 def triage(records: DataFrame, image: T.StructType) -> DataFrame:
     """One row per distinct record: ``topic``, ``partition``, ``offset``, ``status``,
     ``extra_fields`` (unknown names in the row image, sorted; null when the image is
-    not an object)."""
-    return (parse_records(records, image)
-            .select(*RECORD_ID, "status", "extra_fields", "timestamp")
-            .dropDuplicates(RECORD_ID))
+    not an object) and the record ``timestamp``."""
+    return triaged(records, image).select(*RECORD_ID, "status", "extra_fields", "timestamp")
 
 
 def quarantine(records: DataFrame, image: T.StructType) -> DataFrame:
-    """Records that cannot give a row (malformed, no payload, bad field) with the
-    reason, the record time and the raw bytes, one per distinct record.  Deletes and
-    tombstones are not quarantined."""
-    return (parse_records(records, image)
-            .where(F.col("status").isin(*REJECTED))
-            .select(*RECORD_ID, "status", timestamp_to_ms("timestamp").alias("arrival_ms"),
-                    "value")
-            .dropDuplicates(RECORD_ID))
+    """Rejected records of a topic, one per distinct record."""
+    return rejected_records(triaged(records, image))
 
 
 def land(records: DataFrame) -> DataFrame:
@@ -161,12 +191,13 @@ def land(records: DataFrame) -> DataFrame:
 def extract_from_landing(landed: DataFrame, image: T.StructType) -> DataFrame:
     """Typed rows out of landed JSON at ``payload.after``, for records whose image is
     an object.  Uses the same field binding as decoding."""
-    after = F.try_variant_get(F.col("value"), "$.payload.after", "variant")
-    with_after = landed.withColumn("_after", after)
-    is_object = F.try_variant_get(F.col("_after"), "$", "map<string,variant>").isNotNull()
-    return (with_after.where(is_object)
-            .select("partition", "offset", "arrival_ms",
-                    *[bind_field(F.col("_after"), f)[0].alias(f.name) for f in image.fields]))
+    df = landed.select("partition", "offset", "arrival_ms",
+                       F.try_variant_get(F.col("value"), "$.payload.after", "variant").alias("_after"))
+    df = df.select("*", F.try_variant_get(F.col("_after"), "$", "map<string,variant>")
+                   .isNotNull().alias("_is_object"))
+    df, values, _ = _bind_image(df, "_after", image)
+    return (df.select("partition", "offset", "arrival_ms", "_is_object", *values)
+            .where(F.col("_is_object")).drop("_is_object"))
 
 
 def distinct_records(records: DataFrame) -> DataFrame:

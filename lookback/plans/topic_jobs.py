@@ -139,16 +139,11 @@ def sink_debug_json(spark: SparkSession, base_dir: str, debug: bool = True) -> D
     return spark.read.parquet(folder)
 
 
-def enrich_topics(transaction_recs: DataFrame, customer_recs: DataFrame,
-                  grace_ms: int = DEFAULT_GRACE_MS) -> DataFrame:
-    """Both raw topics in, one encoded record per ok transaction record out.
-
-    Records are decoded with the same rules as :func:`cdc_decode`; the record time
-    is the arrival time and (partition, offset) replaces the feed position, for
-    transactions as row id and for customer versions as tie breaker.
-    """
-    trx = cdc.decode_transactions(transaction_recs, schemas.TRANSACTION_IMAGE)
-    cust = cdc.decode_customers(customer_recs, schemas.CUSTOMER_IMAGE)
+def enrich_decoded(trx: DataFrame, cust: DataFrame, grace_ms: int = DEFAULT_GRACE_MS) -> DataFrame:
+    """Decoded transactions and customer changes in, one encoded record per
+    transaction out.  The record time is the arrival time and (partition, offset)
+    replaces the feed position: the transaction's id, and the customer versions' tie
+    breaker."""
     enriched = enrich(trx, cust, grace_ms=grace_ms, id_cols=("partition", "offset"),
                       version_order=("partition", "offset"))
     return enriched.select(F.col("partition").alias("src_partition"),
@@ -156,25 +151,41 @@ def enrich_topics(transaction_recs: DataFrame, customer_recs: DataFrame,
                            export.enriched_json().alias("value"))
 
 
+def enrich_topics(transaction_recs: DataFrame, customer_recs: DataFrame,
+                  grace_ms: int = DEFAULT_GRACE_MS) -> DataFrame:
+    """Both raw topics in, one encoded record per ok transaction record out, decoded
+    with the same rules as :func:`cdc_decode`."""
+    return enrich_decoded(cdc.decode_transactions(transaction_recs, schemas.TRANSACTION_IMAGE),
+                          cdc.decode_customers(customer_recs, schemas.CUSTOMER_IMAGE), grace_ms)
+
+
 def topic_enrichment_backfill(spark: SparkSession, base_dir: str,
                               target: str = DEFAULT_TARGET) -> DataFrame:
     """Batch backfill of the whole job: bad records quarantined, one enriched JSON
-    record per transaction published with a null key, never a null value."""
+    record per transaction published with a null key, never a null value.
+
+    Each topic is parsed once into a triaged table written under the work folder;
+    quarantine and decoding are filters of it, and the write cuts the lineage
+    before the lookups.
+    """
     root = work_dir(spark, "backfill")
-    trx_recs = transaction_records(spark, base_dir)
-    cust_recs = customer_records(spark, base_dir)
-    (cdc.quarantine(trx_recs, schemas.TRANSACTION_IMAGE)
-     .unionByName(cdc.quarantine(cust_recs, schemas.CUSTOMER_IMAGE))
+    cdc.triaged(transaction_records(spark, base_dir), schemas.TRANSACTION_IMAGE) \
+        .write.parquet(f"{root}/triaged/transactions")
+    cdc.triaged(customer_records(spark, base_dir), schemas.CUSTOMER_IMAGE) \
+        .write.parquet(f"{root}/triaged/customers")
+    trx_triaged = spark.read.parquet(f"{root}/triaged/transactions")
+    cust_triaged = spark.read.parquet(f"{root}/triaged/customers")
+    (cdc.rejected_records(trx_triaged).unionByName(cdc.rejected_records(cust_triaged))
      .write.parquet(f"{root}/quarantine"))
-    out = enrich_topics(trx_recs, cust_recs).where(F.col("value").isNotNull())
-    out.write.parquet(f"{root}/enriched")
-    written = spark.read.parquet(f"{root}/enriched")
+    out = enrich_decoded(cdc.typed_transactions(trx_triaged), cdc.typed_customers(cust_triaged))
     topics.write_records(
-        written.select(F.lit(None).cast("binary").alias("key"),
-                       F.encode("value", "UTF-8").alias("value"),
-                       F.lit(target).alias("topic")),
+        out.where(F.col("value").isNotNull())
+        .select(F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value"),
+                F.lit(target).alias("topic"), "src_partition", "src_offset"),
         folder=f"{root}/{target}")
-    return written
+    published = spark.read.parquet(f"{root}/{target}")
+    return published.select("src_partition", "src_offset",
+                            F.decode("value", "UTF-8").alias("value"))
 
 
 def resume_from_group_offsets(spark: SparkSession, base_dir: str,
