@@ -75,6 +75,9 @@ FROM looked"""
 SENDER_LOOKUP = _lookups() + """
 SELECT seq, src_acct, cif, src_name, src_match, src_leave_ms FROM looked"""
 
+SENDER_STREAM_COLUMNS = _lookups() + """
+SELECT seq, src_acct, cif, src_name, src_match FROM looked"""
+
 RECEIVER_LOOKUP = _lookups() + """
 SELECT seq, dest_acct, dest_name, dest_match, emitted_ms FROM looked"""
 
