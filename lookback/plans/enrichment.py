@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lookback.functions.columns import utc_hour
 from lookback.operators.asof import LONG_MIN, asof_last, next_in_key
+from lookback.operators.joins import join_small_side
 from lookback.operators.lookup import (DEFAULT_GRACE_MS, DEFERRED, IMMEDIATE, UNMATCHED,
                                        enrich, resolve_lookups, side_lookups)
 from lookback.sources.tables import customer_changes, transactions
@@ -116,7 +117,9 @@ def deleted_customer_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     A found version ``v`` was deleted before the lookup time when the first delete of
     the account after ``v`` (in arrival, then feed order) arrived by then.  The
     version preceding each delete comes from the as-of operator; the first delete
-    after each version is an aggregate; lookups then join it on (account, version).
+    after each version is an aggregate with one row per deleted version; lookups
+    join it on (account, version), broadcast when its checked size allows, so a busy
+    account's lookups are never gathered in one task.
     """
     changes = customer_changes(spark, base_dir)
     deletes = (changes.where((F.col("op") == "d") & F.col("acct_number").isNotNull())
@@ -138,7 +141,7 @@ def deleted_customer_matches(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.col("version.version_o1").alias("version_seq"),
                     F.when(F.col("outcome") == IMMEDIATE, F.col("start_ms"))
                     .otherwise(F.col("deadline_ms")).alias("lookup_ms")))
-    return (used.join(first_delete, ["acct", "version_seq"])
+    return (join_small_side(used, first_delete, ["acct", "version_seq"])
             .where(F.col("_first.delete_ms") <= F.col("lookup_ms"))
             .select("seq", "side", "acct", F.col("_first.delete_ms").alias("delete_ms")))
 
