@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the customer-state and typed-feed jobs, used by
+"""Expected-result SQL (DuckDB dialect) for the customer-state and typed-feed jobs, used by
 the tests.  Tables are registered as views under their names."""
 
 LATEST_CUSTOMER_PER_ACCOUNT = """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the enrichment jobs, used by the tests as an
+"""Expected-result SQL (DuckDB dialect) for the enrichment jobs, used by the tests as an
 independent statement of what each job returns.  Tables are registered as views
 under their names (``trx_rows``, ``customer_versions``).
 

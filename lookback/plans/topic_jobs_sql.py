@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the topic jobs, used by the tests.  The record
+"""Expected-result SQL (DuckDB dialect) for the topic jobs, used by the tests.  The record
 tables are registered as views under their names; DuckDB's JSON functions stand in
 for the Variant parsing the jobs use."""
 

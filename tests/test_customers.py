@@ -21,7 +21,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_expected_sql(spark, data_root, folder, job, sql):
     base = os.path.join(data_root, folder)
     assert_matches_sql(job(spark, base), duck_connection(base), sql)
 
