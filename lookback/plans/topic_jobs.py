@@ -18,10 +18,22 @@ from lookback.operators.lookup import DEFAULT_GRACE_MS, enrich
 from lookback.plans.enrichment import enrich_transactions
 from lookback.session import work_dir
 from lookback.sources import topics
-from lookback.sources.tables import (consumer_offsets, customer_records,
-                                     transaction_records)
+from lookback.sources.tables import consumer_offsets
+from lookback.sources.tables import customer_records as _customer_records
+from lookback.sources.tables import spread_for_parsing
+from lookback.sources.tables import transaction_records as _transaction_records
 
 DEFAULT_TARGET = "enriched_transactions"
+
+
+def transaction_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The transaction record table, spread over the cores when it scans small."""
+    return spread_for_parsing(_transaction_records(spark, base_dir))
+
+
+def customer_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The customer record table, spread over the cores when it scans small."""
+    return spread_for_parsing(_customer_records(spark, base_dir))
 REPLAY_GROUP = "enrichment-replay"
 
 

@@ -53,3 +53,18 @@ def customer_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def consumer_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, CONSUMER_OFFSETS)
+
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread a small batch input over the cluster's cores before CPU-heavy work
+    such as JSON parsing.
+
+    A parquet file is split by row group, so a small table may scan as one or two
+    partitions and leave every other core idle.  Only then is the input shuffled
+    round-robin into ``defaultParallelism`` partitions; a large input, which already
+    scans as many partitions, is returned unchanged and costs no shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
