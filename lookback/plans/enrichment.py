@@ -171,3 +171,34 @@ def destination_wait_collisions(spark: SparkSession, base_dir: str) -> DataFrame
     return (nxt.where(F.col("next.wait_start_ms") < F.col("deadline_ms"))
             .select("seq", "dest_acct", "wait_start_ms",
                     F.col("next.seq").alias("overwritten_by")))
+
+
+GRACE_CANDIDATES_MS = (1_000, 5_000, 30_000, 60_000)
+
+
+def grace_sensitivity(spark: SparkSession, base_dir: str,
+                      candidates_ms=GRACE_CANDIDATES_MS) -> DataFrame:
+    """Per UTC hour of arrival, the sender lookups that found no customer on arrival
+    (``n_waiting``) and how many would match with each candidate wait, to choose the
+    wait from the feed rather than by guess.
+
+    A lookup waits exactly when its account's first customer version arrived after
+    the transaction (or never), so the first version it could match is that first
+    version: one aggregate per account answers every candidate wait at once.  The
+    per-account table is joined with a size check, broadcast when small.
+    """
+    born = (customer_changes(spark, base_dir)
+            .where((F.col("op") != "d") & F.col("acct_number").isNotNull())
+            .groupBy(F.col("acct_number").alias("src_acct"))
+            .agg(F.min("arrival_ms").alias("first_version_ms")))
+    trx = transactions(spark, base_dir).where(F.col("src_acct").isNotNull()) \
+        .select("src_acct", "arrival_ms")
+    waiting = (join_small_side(trx, born, "src_acct", "left")
+               .where(F.col("first_version_ms").isNull()
+                      | (F.col("first_version_ms") > F.col("arrival_ms"))))
+    lag = F.col("first_version_ms") - F.col("arrival_ms")
+    counts = [F.count(F.when(lag <= g, True)).alias(f"matched_within_{g // 1000}s")
+              for g in candidates_ms]
+    return (waiting.groupBy(utc_hour("arrival_ms").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("n_waiting"), *counts,
+                 F.count(F.when(F.col("first_version_ms").isNull(), True)).alias("never_known")))

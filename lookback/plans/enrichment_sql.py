@@ -134,3 +134,21 @@ DESTINATION_WAIT_COLLISIONS = _lookups() + """
 )
 SELECT seq, dest_acct, wait_start_ms, next_seq AS overwritten_by
 FROM nxt WHERE next_start < deadline_ms"""
+
+GRACE_SENSITIVITY = """
+WITH born AS (
+  SELECT acct_number, min(arrival_ms) AS first_ms FROM customer_versions
+  WHERE op <> 'd' AND acct_number IS NOT NULL GROUP BY acct_number
+), waiting AS (
+  SELECT t.arrival_ms, b.first_ms - t.arrival_ms AS lag, b.first_ms
+  FROM trx_rows t LEFT JOIN born b ON t.src_acct = b.acct_number
+  WHERE t.src_acct IS NOT NULL AND (b.first_ms IS NULL OR b.first_ms > t.arrival_ms)
+)
+SELECT make_timestamp((arrival_ms // 3600000) * 3600000 * 1000) AS hour,
+       count(*) AS n_waiting,
+       count(*) FILTER (WHERE lag <= 1000) AS matched_within_1s,
+       count(*) FILTER (WHERE lag <= 5000) AS matched_within_5s,
+       count(*) FILTER (WHERE lag <= 30000) AS matched_within_30s,
+       count(*) FILTER (WHERE lag <= 60000) AS matched_within_60s,
+       count(*) FILTER (WHERE first_ms IS NULL) AS never_known
+FROM waiting GROUP BY ALL"""

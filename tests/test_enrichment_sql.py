@@ -18,9 +18,21 @@ CASES = [
     (enrichment.deleted_customer_matches, enrichment_sql.DELETED_CUSTOMER_MATCHES),
     (enrichment.source_wait_collisions, enrichment_sql.SOURCE_WAIT_COLLISIONS),
     (enrichment.destination_wait_collisions, enrichment_sql.DESTINATION_WAIT_COLLISIONS),
+    (enrichment.grace_sensitivity, enrichment_sql.GRACE_SENSITIVITY),
 ]
 
 
+def test_grace_sensitivity_agrees_with_the_lookup(spark, data_root):
+    from pyspark.sql import functions as F
+    from lookback.operators.lookup import resolve_lookups
+    from lookback.sources.tables import customer_changes, transactions
+    base = os.path.join(data_root, "sf0.01")
+    trx, cust = transactions(spark, base), customer_changes(spark, base)
+    deferred = (resolve_lookups(trx, cust).where(F.col("src_match") == "deferred").count())
+    row = enrichment.grace_sensitivity(spark, base).agg(F.sum("matched_within_5s")).first()
+    assert row[0] == deferred
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_job_matches_expected_sql(spark, data_root, folder, job, sql):
