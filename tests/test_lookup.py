@@ -23,3 +23,11 @@ def test_bucket_width_does_not_change_results(spark):
     base = sorted(enrich(trx, cust).select(cols).collect())
     for width in (1, 7, 5_000, 10_000_000):
         assert sorted(enrich(trx, cust, bucket_ms=width).select(cols).collect()) == base
+
+
+def test_package_entry_point_matches_operator(spark):
+    import lookback
+    trx, cust, _ = build_case_tables(spark)
+    cols = ["seq", "cif", "src_name", "dest_name"]
+    assert sorted(lookback.enrich(trx, cust).select(cols).collect()) == \
+        sorted(enrich(trx, cust).select(cols).collect())
