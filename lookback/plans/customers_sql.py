@@ -60,6 +60,7 @@ FROM uses JOIN born ON uses.acct = born.acct_number
 WHERE first_version_ms > first_use_ms"""
 
 REDELIVERED_TRANSACTIONS = """
-SELECT src_acct, dest_acct, trx_type, amount, trx_timestamp, count(*) AS copies,
-       min(seq) AS first_seq, max(seq) AS last_seq
-FROM trx_rows GROUP BY ALL HAVING count(*) >= 2"""
+SELECT src_acct, dest_acct, trx_type, amount, timezone('UTC', trx_timestamp) AS trx_timestamp,
+       count(*) AS copies, min(seq) AS first_seq, max(seq) AS last_seq
+FROM trx_rows GROUP BY src_acct, dest_acct, trx_type, amount, trx_timestamp
+HAVING count(*) >= 2"""

@@ -64,12 +64,15 @@ WITH ver AS (
 )"""
 
 
+# Timestamps come out as naive UTC TIMESTAMP, as Spark returns them.
 ENRICHED_TRANSACTIONS = _lookups() + """
-SELECT seq, src_acct, dest_acct, trx_type, amount, cif, src_name, dest_name, trx_timestamp
+SELECT seq, src_acct, dest_acct, trx_type, amount, cif, src_name, dest_name,
+       timezone('UTC', trx_timestamp) AS trx_timestamp
 FROM looked"""
 
 ENRICHED_TRANSACTIONS_MINUTE_GRACE = _lookups(60_000) + """
-SELECT seq, src_acct, dest_acct, trx_type, amount, cif, src_name, dest_name, trx_timestamp
+SELECT seq, src_acct, dest_acct, trx_type, amount, cif, src_name, dest_name,
+       timezone('UTC', trx_timestamp) AS trx_timestamp
 FROM looked"""
 
 SENDER_LOOKUP = _lookups() + """

@@ -83,7 +83,8 @@ WHERE status IN ('malformed', 'no_payload', 'bad_field')"""
 
 DISTINCT_TOPIC_RECORDS = """
 SELECT DISTINCT ON (topic, "partition", "offset")
-       key, value, topic, "partition", "offset", "timestamp", timestampType
+       key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp",
+       timestampType
 FROM (SELECT * FROM trx_records UNION ALL SELECT * FROM customer_records)"""
 
 STATUS_BY_HOUR = f"""
@@ -97,8 +98,8 @@ UNKNOWN_FIELDS = f"""
 WITH t AS ({TRANSACTIONS_PARSED}), c AS ({CUSTOMERS_PARSED}),
 u AS (SELECT topic, "timestamp", unnest(extra_fields) AS field
       FROM (SELECT * FROM t UNION ALL SELECT * FROM c) WHERE extra_fields IS NOT NULL)
-SELECT topic, field, count(*) AS n_records, min("timestamp") AS first_seen,
-       max("timestamp") AS last_seen
+SELECT topic, field, count(*) AS n_records, timezone('UTC', min("timestamp")) AS first_seen,
+       timezone('UTC', max("timestamp")) AS last_seen
 FROM u GROUP BY topic, field"""
 
 RECORD_TIME_DISORDER = """
