@@ -83,3 +83,12 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     spark.sparkContext.setCheckpointDir(fallback)
     spark.conf.set("spark.checkpoint.dir", fallback)
     return fallback
+
+
+def use_rocksdb_state_store(spark: SparkSession) -> None:
+    """The stateful streaming lookups (``transformWithState``) need the RocksDB
+    state store.  It is a runtime setting read when a query first starts, so set it
+    when the session uses another provider."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, None) != ROCKSDB_PROVIDER:
+        spark.conf.set(key, ROCKSDB_PROVIDER)
