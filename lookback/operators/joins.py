@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +12,15 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def join_small_side(big: DataFrame, small: DataFrame, on, how: str = "inner",
                     max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only when it holds at most
-    ``max_rows`` rows.  The small side is persisted and counted first (one job that
-    returns a single number); above the limit the join shuffles both sides and
-    adaptive execution splits skewed partitions of ``big``.
+    ``max_rows`` rows.  The small side is first written once to the shared
+    checkpoint folder (a reliable checkpoint, which also cuts its lineage) and
+    counted from there; above the limit the join shuffles both sides and adaptive
+    execution splits skewed partitions of ``big``.
 
     A broadcast join never moves ``big``, so a key that holds much of ``big`` costs
     nothing extra; that is why the check is worth its extra job.
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    small = small.checkpoint(eager=True)
     if small.limit(max_rows + 1).count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
