@@ -17,8 +17,9 @@ Every record gets one *status*, the first that applies:
 
 The value is parsed once into a ``VARIANT``; the status, the unknown field names
 and the typed fields all come from that parse, so triage, quarantine and decoding
-can never disagree about a record.  Fields bind by name from the declared row-image
-schema (:mod:`lookback.schemas`): strings must be JSON strings and are copied
+can never disagree about a record.  Each job is given the declared envelope schema
+(:mod:`lookback.schemas`); fields bind by name from the type of its
+``payload.after``: strings must be JSON strings and are copied
 exactly; a ``DOUBLE`` accepts a JSON number or a string holding a decimal number;
 a ``BIGINT`` accepts only a JSON integer that fits in 64 bits (otherwise that field
 alone is null).  Unknown fields are ignored, missing ones are null.
@@ -38,6 +39,13 @@ REJECTED = (MALFORMED, NO_PAYLOAD, BAD_FIELD)
 RECORD_ID = ["topic", "partition", "offset"]
 
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+AFTER_PATH = "$.payload.after"
+OP_PATH = "$.payload.op"
+
+
+def row_image(envelope: T.StructType) -> T.StructType:
+    """The row-image type an envelope declares at ``payload.after``."""
+    return envelope["payload"].dataType["after"].dataType
 
 
 def bind_field(raw: Column, kind: Column, field: T.StructField) -> tuple[Column, Column]:
@@ -75,7 +83,7 @@ def _bind_image(df: DataFrame, after: str, image: T.StructType) -> tuple[DataFra
     return df, [value.alias(f.name) for (value, _), f in zip(bound, image.fields)], rejected
 
 
-def parse_records(records: DataFrame, image: T.StructType) -> DataFrame:
+def parse_records(records: DataFrame, envelope: T.StructType) -> DataFrame:
     """Add ``status``, ``extra_fields``, ``op`` and ``row`` (the typed row image,
     null unless the status is ``ok``) to every topic record.  Columns of the record
     are kept; nothing is deduplicated or filtered here.
@@ -84,10 +92,11 @@ def parse_records(records: DataFrame, image: T.StructType) -> DataFrame:
     the per-record deduplication): a filter directly on ``status`` would be pushed
     below these projections with the parse inlined into its condition.
     """
+    image = row_image(envelope)
     text = F.col("value").cast("string")
     df = records.select("*", F.when(F.is_valid_utf8(text), F.try_parse_json(text)).alias("_doc"))
-    df = df.select("*", F.try_variant_get(F.col("_doc"), "$.payload.after", "variant").alias("_after"),
-                   F.try_variant_get(F.col("_doc"), "$.payload.op", "string").alias("op"))
+    df = df.select("*", F.try_variant_get(F.col("_doc"), AFTER_PATH, "variant").alias("_after"),
+                   F.try_variant_get(F.col("_doc"), OP_PATH, "string").alias("op"))
     df = df.select("*", F.map_keys(F.try_variant_get(F.col("_after"), "$", "map<string,variant>"))
                    .alias("_keys"))
     df, values, rejected = _bind_image(df, "_after", image)
@@ -109,7 +118,7 @@ def parse_records(records: DataFrame, image: T.StructType) -> DataFrame:
             .drop(*helper, "_row"))
 
 
-def triaged(records: DataFrame, image: T.StructType) -> DataFrame:
+def triaged(records: DataFrame, envelope: T.StructType) -> DataFrame:
     """One row per distinct record with its place, time, ``status``,
     ``extra_fields``, ``op``, the typed ``row`` (ok records only) and the raw
     ``value`` (rejected records only, for quarantine).
@@ -121,7 +130,7 @@ def triaged(records: DataFrame, image: T.StructType) -> DataFrame:
     record once.
     """
     keep_raw = F.when(F.col("status").isin(*REJECTED), F.col("value"))
-    return (parse_records(records, image)
+    return (parse_records(records, envelope)
             .select(*RECORD_ID, "timestamp", timestamp_to_ms("timestamp").alias("arrival_ms"),
                     "status", "extra_fields", "op", "row", keep_raw.alias("value"))
             .dropDuplicates(RECORD_ID))
@@ -152,28 +161,28 @@ def rejected_records(triaged_records: DataFrame) -> DataFrame:
             .select(*RECORD_ID, "status", "arrival_ms", "value"))
 
 
-def decode_transactions(records: DataFrame, image: T.StructType) -> DataFrame:
+def decode_transactions(records: DataFrame, envelope: T.StructType) -> DataFrame:
     """Typed transactions from ok records, one per distinct record, keyed by
     (partition, offset) with ``arrival_ms`` the record time."""
-    return typed_transactions(triaged(records, image))
+    return typed_transactions(triaged(records, envelope))
 
 
-def decode_customers(records: DataFrame, image: T.StructType) -> DataFrame:
+def decode_customers(records: DataFrame, envelope: T.StructType) -> DataFrame:
     """Typed customer change log from ok records, one per distinct record, with the
     record time as ``arrival_ms`` and ``payload.op``."""
-    return typed_customers(triaged(records, image))
+    return typed_customers(triaged(records, envelope))
 
 
-def triage(records: DataFrame, image: T.StructType) -> DataFrame:
+def triage(records: DataFrame, envelope: T.StructType) -> DataFrame:
     """One row per distinct record: ``topic``, ``partition``, ``offset``, ``status``,
     ``extra_fields`` (unknown names in the row image, sorted; null when the image is
     not an object) and the record ``timestamp``."""
-    return triaged(records, image).select(*RECORD_ID, "status", "extra_fields", "timestamp")
+    return triaged(records, envelope).select(*RECORD_ID, "status", "extra_fields", "timestamp")
 
 
-def quarantine(records: DataFrame, image: T.StructType) -> DataFrame:
+def quarantine(records: DataFrame, envelope: T.StructType) -> DataFrame:
     """Rejected records of a topic, one per distinct record."""
-    return rejected_records(triaged(records, image))
+    return rejected_records(triaged(records, envelope))
 
 
 def land(records: DataFrame) -> DataFrame:
@@ -188,11 +197,12 @@ def land(records: DataFrame) -> DataFrame:
             .select(*RECORD_ID, "arrival_ms", F.col("value").isNotNull().alias("is_json"), "value"))
 
 
-def extract_from_landing(landed: DataFrame, image: T.StructType) -> DataFrame:
+def extract_from_landing(landed: DataFrame, envelope: T.StructType) -> DataFrame:
     """Typed rows out of landed JSON at ``payload.after``, for records whose image is
     an object.  Uses the same field binding as decoding."""
+    image = row_image(envelope)
     df = landed.select("partition", "offset", "arrival_ms",
-                       F.try_variant_get(F.col("value"), "$.payload.after", "variant").alias("_after"))
+                       F.try_variant_get(F.col("value"), AFTER_PATH, "variant").alias("_after"))
     df = df.select("*", F.try_variant_get(F.col("_after"), "$", "map<string,variant>")
                    .isNotNull().alias("_is_object"))
     df, values, _ = _bind_image(df, "_after", image)

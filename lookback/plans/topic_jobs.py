@@ -39,18 +39,18 @@ REPLAY_GROUP = "enrichment-replay"
 
 def _both_topics(spark: SparkSession, base_dir: str, fn) -> DataFrame:
     """Apply a per-topic operator to both record tables with their own row image."""
-    return (fn(transaction_records(spark, base_dir), schemas.TRANSACTION_IMAGE)
-            .unionByName(fn(customer_records(spark, base_dir), schemas.CUSTOMER_IMAGE)))
+    return (fn(transaction_records(spark, base_dir), schemas.TRANSACTION_ENVELOPE)
+            .unionByName(fn(customer_records(spark, base_dir), schemas.CUSTOMER_ENVELOPE)))
 
 
 def cdc_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed transactions from the transaction change topic."""
-    return cdc.decode_transactions(transaction_records(spark, base_dir), schemas.TRANSACTION_IMAGE)
+    return cdc.decode_transactions(transaction_records(spark, base_dir), schemas.TRANSACTION_ENVELOPE)
 
 
 def cdc_decode_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed customer change log from the customer change topic."""
-    return cdc.decode_customers(customer_records(spark, base_dir), schemas.CUSTOMER_IMAGE)
+    return cdc.decode_customers(customer_records(spark, base_dir), schemas.CUSTOMER_ENVELOPE)
 
 
 def cdc_triage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def landing_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed customer rows projected out of the landed customer records."""
     folder = work_dir(spark, "landing-customers")
     cdc.land(customer_records(spark, base_dir)).write.parquet(folder)
-    return cdc.extract_from_landing(spark.read.parquet(folder), schemas.CUSTOMER_IMAGE)
+    return cdc.extract_from_landing(spark.read.parquet(folder), schemas.CUSTOMER_ENVELOPE)
 
 
 def topic_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -167,8 +167,8 @@ def enrich_topics(transaction_recs: DataFrame, customer_recs: DataFrame,
                   grace_ms: int = DEFAULT_GRACE_MS) -> DataFrame:
     """Both raw topics in, one encoded record per ok transaction record out, decoded
     with the same rules as :func:`cdc_decode`."""
-    return enrich_decoded(cdc.decode_transactions(transaction_recs, schemas.TRANSACTION_IMAGE),
-                          cdc.decode_customers(customer_recs, schemas.CUSTOMER_IMAGE), grace_ms)
+    return enrich_decoded(cdc.decode_transactions(transaction_recs, schemas.TRANSACTION_ENVELOPE),
+                          cdc.decode_customers(customer_recs, schemas.CUSTOMER_ENVELOPE), grace_ms)
 
 
 def topic_enrichment_backfill(spark: SparkSession, base_dir: str,
@@ -181,9 +181,9 @@ def topic_enrichment_backfill(spark: SparkSession, base_dir: str,
     before the lookups.
     """
     root = work_dir(spark, "backfill")
-    cdc.triaged(transaction_records(spark, base_dir), schemas.TRANSACTION_IMAGE) \
+    cdc.triaged(transaction_records(spark, base_dir), schemas.TRANSACTION_ENVELOPE) \
         .write.parquet(f"{root}/triaged/transactions")
-    cdc.triaged(customer_records(spark, base_dir), schemas.CUSTOMER_IMAGE) \
+    cdc.triaged(customer_records(spark, base_dir), schemas.CUSTOMER_ENVELOPE) \
         .write.parquet(f"{root}/triaged/customers")
     trx_triaged = spark.read.parquet(f"{root}/triaged/transactions")
     cust_triaged = spark.read.parquet(f"{root}/triaged/customers")
