@@ -11,7 +11,7 @@ Groups of copies are never expanded into pairs.  Equal sets are one class with o
 representative.  In each band's bucket, first all members are compared with one member,
 the one with the most company.  Only buckets that hold several components after that
 need more: there, members outside the largest component are compared with members of
-other components.
+other components, by their sketches first, so only likely pairs leave the bucket.
 """
 
 from __future__ import annotations
@@ -135,6 +135,12 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return (1 - unequal / MINIMA - chance) / (1 - chance)
 
 
+def _likely(n_a: str, n_b: str, sketch_a: str, sketch_b: str) -> Column:
+    """Whether sizes and sketches leave the needed similarity possible."""
+    return ((100 * F.least(n_a, n_b) >= LEAST_PERCENT * F.greatest(n_a, n_b))
+            & (estimated_similarity(F.col(sketch_a), F.col(sketch_b)) >= LEAST_PERCENT / 100 - ESTIMATE_MARGIN))
+
+
 def _linked(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) whose full sets are similar enough."""
     def side(name: str) -> DataFrame:
@@ -142,10 +148,8 @@ def _linked(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame
                                F.col("sketch").alias(f"sketch_{name}"))
 
     joined = pairs.join(side("a"), "a").join(side("b"), "b")
-    likely = stored(joined.where(
-        (100 * F.least("n_a", "n_b") >= LEAST_PERCENT * F.greatest("n_a", "n_b"))
-        & (estimated_similarity(F.col("sketch_a"), F.col("sketch_b")) >= LEAST_PERCENT / 100 - ESTIMATE_MARGIN)
-    ).select("a", "b", "n_a", "n_b"), "likely-pairs")
+    likely = stored(joined.where(_likely("n_a", "n_b", "sketch_a", "sketch_b")).select("a", "b", "n_a", "n_b"),
+                    "likely-pairs")
     wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(shingle_sets(docs.join(wanted, "doc_id", "left_semi")), "shingle-sets")
     common = F.size(F.array_intersect("set_a", "set_b"))
@@ -190,10 +194,14 @@ def find_groups(docs: DataFrame) -> DataFrame:
     largest = (labelled.groupBy("key", "label").agg(F.count("*").alias("n")).groupBy("key")
                .agg(F.max(F.struct("n", "label")).alias("top"), F.count("*").alias("labels"))
                .where("labels > 1").select("key", F.col("top.label").alias("largest")))
-    mixed = stored(labelled.join(largest, "key"), "mixed-buckets")
-    outside = mixed.where("label != largest").select("key", F.col("doc_id").alias("x"), F.col("label").alias("x_label"))
-    rest = (outside.join(mixed, "key").where("label != x_label and (label = largest or x < doc_id)")
-            .select(*_pair(F.col("x"), F.col("doc_id"))).distinct().join(first, ["a", "b"], "left_anti"))
+    mixed = stored(labelled.join(largest, "key").join(chosen.select("doc_id", "n_shingles", "sketch"), "doc_id"),
+                   "mixed-buckets")
+    outside = mixed.where("label != largest").select(
+        "key", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "label", "n_shingles", "sketch")])
+    other = (F.col("label") != F.col("x_label")) & (
+        (F.col("label") == F.col("largest")) | (F.col("x_doc_id") < F.col("doc_id")))
+    rest = (outside.join(mixed, (outside["key"] == mixed["key"]) & other & _likely("x_n_shingles", "n_shingles", "x_sketch", "sketch"))
+            .select(*_pair(F.col("x_doc_id"), F.col("doc_id"))).distinct().join(first, ["a", "b"], "left_anti"))
     more = stored(_linked(rest, chosen, docs), "links")
     final = components(near.union(more))
 
