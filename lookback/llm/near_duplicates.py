@@ -11,7 +11,7 @@ Groups of copies are never expanded into pairs.  Equal sets are one class with o
 representative.  In each band's bucket, first all members are compared with one member,
 the one with the most company.  Only buckets that hold several components after that
 need more: there, members outside the largest component are compared with members of
-other components, by their sketches first, so only likely pairs leave the bucket.
+other components, sketches first and then full sets, so only true links leave a bucket.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ LEAST_PERCENT = 75
 BANDS, BAND_ROWS = 51, 5
 MINIMA = 256
 SKETCH_BITS = 2
-# Five standard errors of the sketch's estimate at a similarity of 0.75.
-ESTIMATE_MARGIN = 0.16
+# Four standard errors of the sketch's estimate at a similarity of 0.75.
+ESTIMATE_MARGIN = 0.13
 # Shingles hashed at once; their values stay in the processor's cache.
 BLOCK = 32_768
 
@@ -141,6 +141,11 @@ def _likely(n_a: str, n_b: str, sketch_a: str, sketch_b: str) -> Column:
             & (estimated_similarity(F.col(sketch_a), F.col(sketch_b)) >= LEAST_PERCENT / 100 - ESTIMATE_MARGIN))
 
 
+def _similar(common: Column, both: Column) -> Column:
+    """Whether two sets of ``both`` shingles together share enough of them."""
+    return 100 * common >= LEAST_PERCENT * (both - common)
+
+
 def _linked(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) whose full sets are similar enough."""
     def side(name: str) -> DataFrame:
@@ -156,7 +161,7 @@ def _linked(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame
     compared = (likely.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
                 .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
                 .select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), common.alias("common")))
-    return compared.where(100 * F.col("common") >= LEAST_PERCENT * (F.col("n") - F.col("common"))).select("a", "b")
+    return compared.where(_similar(F.col("common"), F.col("n"))).select("a", "b")
 
 
 def _pair(a: Column, b: Column) -> list[Column]:
@@ -194,15 +199,19 @@ def find_groups(docs: DataFrame) -> DataFrame:
     largest = (labelled.groupBy("key", "label").agg(F.count("*").alias("n")).groupBy("key")
                .agg(F.max(F.struct("n", "label")).alias("top"), F.count("*").alias("labels"))
                .where("labels > 1").select("key", F.col("top.label").alias("largest")))
-    mixed = stored(labelled.join(largest, "key").join(chosen.select("doc_id", "n_shingles", "sketch"), "doc_id"),
-                   "mixed-buckets")
-    outside = mixed.where("label != largest").select(
-        "key", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "label", "n_shingles", "sketch")])
+    mixed = stored(labelled.join(largest, "key"), "mixed-buckets")
+    sets = shingle_sets(docs.join(mixed.select("doc_id").distinct(), "doc_id", "left_semi"))
+    described = stored(chosen.select("doc_id", "n_shingles", "sketch").join(
+        sets.withColumnRenamed("id", "doc_id"), "doc_id"), "shingle-sets")
+    members = mixed.join(described, "doc_id")
+    outside = members.where("label != largest").select(
+        "key", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "label", "n_shingles", "sketch", "shingles")])
     other = (F.col("label") != F.col("x_label")) & (
         (F.col("label") == F.col("largest")) | (F.col("x_doc_id") < F.col("doc_id")))
-    rest = (outside.join(mixed, (outside["key"] == mixed["key"]) & other & _likely("x_n_shingles", "n_shingles", "x_sketch", "sketch"))
-            .select(*_pair(F.col("x_doc_id"), F.col("doc_id"))).distinct().join(first, ["a", "b"], "left_anti"))
-    more = stored(_linked(rest, chosen, docs), "links")
+    similar = _likely("x_n_shingles", "n_shingles", "x_sketch", "sketch") & _similar(
+        F.size(F.array_intersect("x_shingles", "shingles")), F.col("x_n_shingles") + F.col("n_shingles"))
+    more = (outside.join(members, (outside["key"] == members["key"]) & other & similar)
+            .select(*_pair(F.col("x_doc_id"), F.col("doc_id"))).distinct())
     final = components(near.union(more))
 
     grouped = (sketches.select("doc_id", "n_shingles", "set_1", "set_2")
