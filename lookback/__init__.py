@@ -13,7 +13,7 @@ DEFAULT_GRACE_MS = 5_000
 
 def enrich(transactions: DataFrame, customers: DataFrame,
            customers_for_receiver: DataFrame | None = None, *,
-           grace_ms: int = DEFAULT_GRACE_MS, hot_accounts: list[str] | None = None) -> DataFrame:
+           grace_ms: int = DEFAULT_GRACE_MS) -> DataFrame:
     """Enrich typed transactions with the sender's cif and name and the receiver's
     name.
 
@@ -29,7 +29,7 @@ def enrich(transactions: DataFrame, customers: DataFrame,
             raise ValueError("a streaming run reads the customer stream twice; "
                              "pass it again as customers_for_receiver")
         looked = es.enrich_stream(transactions, customers, customers_for_receiver,
-                                  grace_ms=grace_ms, hot_accounts=hot_accounts)
+                                  grace_ms=grace_ms)
         return es.enriched_columns(looked)
     from lookback.operators.lookup import enrich as batch_enrich
     columns = ["seq", "src_acct", "dest_acct", "trx_type", "amount", "cif", "src_name",

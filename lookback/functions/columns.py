@@ -12,7 +12,7 @@ NAME_TRIM_CHARS = "".join(chr(code) for code in range(0x00, 0x21))
 
 # A decimal number written as text: optional sign, digits, optional fraction,
 # optional exponent.
-DECIMAL_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000

@@ -43,6 +43,19 @@ AFTER_PATH = "$.payload.after"
 OP_PATH = "$.payload.op"
 
 
+def parse_document(value: Column) -> Column:
+    """The one JSON document that ``value`` holds, as a variant; null when the value is
+    not valid UTF-8, no valid JSON, or has text after the document.  The parser stops at
+    the end of the first document, so the value is parsed as a field of an object whose
+    second field must follow it."""
+    text = value.cast("string")
+    wrapped = F.when(F.is_valid_utf8(text), F.try_parse_json(
+        F.concat(F.lit('{"v":'), text, F.lit('\n,"end":0}'))))
+    names = F.map_keys(F.try_variant_get(wrapped, "$", "map<string,variant>"))
+    whole = F.array_sort(names) == F.array(F.lit("end"), F.lit("v"))
+    return F.when(whole, F.try_variant_get(wrapped, "$.v", "variant"))
+
+
 def row_image(envelope: T.StructType) -> T.StructType:
     """The row-image type an envelope declares at ``payload.after``."""
     return envelope["payload"].dataType["after"].dataType
@@ -57,8 +70,9 @@ def bind_field(raw: Column, kind: Column, field: T.StructField) -> tuple[Column,
     if isinstance(field.dataType, T.DoubleType):
         text = F.try_variant_get(raw, "$", "string")
         is_text = kind == "STRING"
+        is_number = kind.isin(*_INTEGER_KINDS, "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
         value = (F.when(is_text & is_decimal_text(text), text.cast("double"))
-                 .when(~is_text, F.try_variant_get(raw, "$", "double")))
+                 .when(is_number, F.try_variant_get(raw, "$", "double")))
         return value, is_text & ~is_decimal_text(text)
     if isinstance(field.dataType, T.LongType):
         return F.when(kind.isin(*_INTEGER_KINDS), F.try_variant_get(raw, "$", "bigint")), F.lit(False)
@@ -93,8 +107,7 @@ def parse_records(records: DataFrame, envelope: T.StructType) -> DataFrame:
     below these projections with the parse inlined into its condition.
     """
     image = row_image(envelope)
-    text = F.col("value").cast("string")
-    df = records.select("*", F.when(F.is_valid_utf8(text), F.try_parse_json(text)).alias("_doc"))
+    df = records.select("*", parse_document(F.col("value")).alias("_doc"))
     df = df.select("*", F.try_variant_get(F.col("_doc"), AFTER_PATH, "variant").alias("_after"),
                    F.try_variant_get(F.col("_doc"), OP_PATH, "string").alias("op"))
     df = df.select("*", F.map_keys(F.try_variant_get(F.col("_after"), "$", "map<string,variant>"))
@@ -189,10 +202,8 @@ def land(records: DataFrame) -> DataFrame:
     """Records as schemaless JSON: ``is_json`` and the parsed document as a
     ``VARIANT`` (null unless the value is valid UTF-8 JSON), one per distinct
     record, keeping its place and time."""
-    text = F.col("value").cast("string")
-    doc = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
     return (records.select(*RECORD_ID, timestamp_to_ms("timestamp").alias("arrival_ms"),
-                           doc.alias("value"))
+                           parse_document(F.col("value")).alias("value"))
             .dropDuplicates(RECORD_ID)
             .select(*RECORD_ID, "arrival_ms", F.col("value").isNotNull().alias("is_json"), "value"))
 

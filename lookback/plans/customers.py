@@ -31,18 +31,12 @@ def customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_table_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mirror the customers table by merging the change log into it, deletes applied.
 
-    The mirror is a parquet table under the shared checkpoint folder.  The job
-    merges the change log into an empty mirror, writes it, then merges the same
-    changes into the written mirror again; the second merge must change nothing, and
-    its live rows are returned.
+    The mirror is a parquet table under the shared checkpoint folder; its live rows are
+    returned.
     """
-    root = work_dir(spark, "customer-mirror")
-    changes = customer_changes(spark, base_dir)
-    first = f"{root}/version=1"
-    ops.merge_into_mirror(ops.empty_mirror(spark), changes).write.parquet(first)
-    second = f"{root}/version=2"
-    ops.merge_into_mirror(spark.read.parquet(first), changes).write.parquet(second)
-    return ops.live_mirror_rows(spark.read.parquet(second))
+    path = work_dir(spark, "customer-mirror")
+    ops.merge_into_mirror(ops.empty_mirror(spark), customer_changes(spark, base_dir)).write.parquet(path)
+    return ops.live_mirror_rows(spark.read.parquet(path))
 
 
 def account_number_changes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from lookback.functions.columns import utc_hour
 from lookback.operators.asof import LONG_MIN, asof_last, next_in_key
-from lookback.operators.joins import join_small_side
 from lookback.operators.lookup import (DEFAULT_GRACE_MS, DEFERRED, IMMEDIATE, UNMATCHED,
                                        enrich, resolve_lookups, side_lookups)
 from lookback.sources.tables import customer_changes, transactions
@@ -118,7 +117,7 @@ def deleted_customer_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     the account after ``v`` (in arrival, then feed order) arrived by then.  The
     version preceding each delete comes from the as-of operator; the first delete
     after each version is an aggregate with one row per deleted version; lookups
-    join it on (account, version), broadcast when its checked size allows, so a busy
+    join it on (account, version), which adaptive execution broadcasts or splits, so a busy
     account's lookups are never gathered in one task.
     """
     changes = customer_changes(spark, base_dir)
@@ -141,7 +140,7 @@ def deleted_customer_matches(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.col("version.version_o1").alias("version_seq"),
                     F.when(F.col("outcome") == IMMEDIATE, F.col("start_ms"))
                     .otherwise(F.col("deadline_ms")).alias("lookup_ms")))
-    return (join_small_side(used, first_delete, ["acct", "version_seq"])
+    return (used.join(first_delete, ["acct", "version_seq"])
             .where(F.col("_first.delete_ms") <= F.col("lookup_ms"))
             .select("seq", "side", "acct", F.col("_first.delete_ms").alias("delete_ms")))
 
@@ -193,7 +192,7 @@ def grace_sensitivity(spark: SparkSession, base_dir: str,
             .agg(F.min("arrival_ms").alias("first_version_ms")))
     trx = transactions(spark, base_dir).where(F.col("src_acct").isNotNull()) \
         .select("src_acct", "arrival_ms")
-    waiting = (join_small_side(trx, born, "src_acct", "left")
+    waiting = (trx.join(born, "src_acct", "left")
                .where(F.col("first_version_ms").isNull()
                       | (F.col("first_version_ms") > F.col("arrival_ms"))))
     lag = F.col("first_version_ms") - F.col("arrival_ms")

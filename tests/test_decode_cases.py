@@ -42,11 +42,17 @@ CASES = [
      {"trx_timestamp": None}),
     (11, _envelope(_row({"trx_timestamp": "1609502400000000"})), "ok", {"trx_timestamp": None}),
     (12, _envelope({"src_acct": "0010"}), "ok", {"dest_acct": None, "amount": None}),
-    (13, _envelope(_row({"trx_timestamp": 1616353207999999})), "ok",
-     {"trx_timestamp": dt.datetime(2021, 3, 21, 19, 0, 7)}),
+    (13, _envelope(_row({"trx_timestamp": 1650000000999999})), "ok",
+     {"trx_timestamp": dt.datetime(2022, 4, 15, 5, 20)}),
     (14, _envelope(_row({"trx_timestamp": -1500000})), "ok",
      {"trx_timestamp": dt.datetime(1969, 12, 31, 23, 59, 59)}),
     (15, _envelope(5), "no_payload", None),
+    (16, _envelope(_row()) + b" and more", "malformed", None),
+    (17, _envelope(_row()) + _envelope(_row()), "malformed", None),
+    (18, _envelope(_row()) + b"}", "malformed", None),
+    (19, _envelope(_row({"amount": True})), "ok", {"amount": None}),
+    (20, _envelope(_row({"amount": "12.5\n"})), "bad_field", None),
+    (21, _envelope(_row()) + b' ,"x":1', "malformed", None),
 ]
 
 
@@ -86,7 +92,7 @@ def test_quarantine_and_decode_split_the_records(spark):
     records = _records(spark)
     rejected = {r.offset for r in cdc.quarantine(records, schemas.TRANSACTION_ENVELOPE).collect()}
     ok = {r.offset for r in cdc.decode_transactions(records, schemas.TRANSACTION_ENVELOPE).collect()}
-    assert rejected == {4, 5, 6, 8, 15}
+    assert rejected == {4, 5, 6, 8, 15, 16, 17, 18, 20, 21}
     assert not rejected & ok
 
 
