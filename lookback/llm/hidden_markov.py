@@ -33,7 +33,7 @@ ENDINGS = 1024
 END_CLASS = OWN_CLASSES + ENDINGS
 CLASSES = END_CLASS + 1
 # Words whose counts every task holds; the counts of all others are joined.
-SHARED_WORDS = 500_000
+SHARED_WORDS = 200_000
 STRETCH = 64
 ROUNDS = 6
 UNSEEN = 0.5
