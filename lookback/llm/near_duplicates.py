@@ -182,7 +182,7 @@ def find_groups(docs: DataFrame) -> DataFrame:
     chosen = stored(sketches.join(classes.select(F.col("class").alias("doc_id")).distinct(), "doc_id", "left_semi")
                     .dropDuplicates(["doc_id", "set_1", "set_2"]), "representatives")
 
-    entries = chosen.select("doc_id", F.explode("bands").alias("key"))
+    entries = chosen.select("doc_id", F.posexplode("bands").alias("band", "key"))
     shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     buckets = stored(entries.join(shared, "key"), "buckets")
     company = buckets.groupBy("doc_id").agg(F.sum("n").alias("company"))
@@ -195,20 +195,22 @@ def find_groups(docs: DataFrame) -> DataFrame:
     groups_so_far = components(near)
 
     label = F.coalesce("component", "doc_id").alias("label")
-    labelled = buckets.join(groups_so_far.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("key", "doc_id", label)
+    labelled = buckets.join(groups_so_far.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("key", "band", "doc_id", label)
     largest = (labelled.groupBy("key", "label").agg(F.count("*").alias("n")).groupBy("key")
                .agg(F.max(F.struct("n", "label")).alias("top"), F.count("*").alias("labels"))
                .where("labels > 1").select("key", F.col("top.label").alias("largest")))
     mixed = stored(labelled.join(largest, "key"), "mixed-buckets")
     sets = shingle_sets(docs.join(mixed.select("doc_id").distinct(), "doc_id", "left_semi"))
-    described = stored(chosen.select("doc_id", "n_shingles", "sketch").join(
+    described = stored(chosen.select("doc_id", "n_shingles", "sketch", "bands").join(
         sets.withColumnRenamed("id", "doc_id"), "doc_id"), "shingle-sets")
-    members = mixed.join(described, "doc_id")
+    members = mixed.join(described, "doc_id").withColumn("earlier", F.slice("bands", 1, F.col("band")))
     outside = members.where("label != largest").select(
-        "key", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "label", "n_shingles", "sketch", "shingles")])
+        "key", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "label", "n_shingles", "sketch", "earlier", "shingles")])
     other = (F.col("label") != F.col("x_label")) & (
         (F.col("label") == F.col("largest")) | (F.col("x_doc_id") < F.col("doc_id")))
-    similar = _likely("x_n_shingles", "n_shingles", "x_sketch", "sketch") & _similar(
+    # Two sets that share several buckets are compared in the first of them.
+    first_shared = ~F.arrays_overlap("x_earlier", "earlier")
+    similar = _likely("x_n_shingles", "n_shingles", "x_sketch", "sketch") & first_shared & _similar(
         F.size(F.array_intersect("x_shingles", "shingles")), F.col("x_n_shingles") + F.col("n_shingles"))
     more = (outside.join(members, (outside["key"] == members["key"]) & other & similar)
             .select(*_pair(F.col("x_doc_id"), F.col("doc_id"))).distinct())
