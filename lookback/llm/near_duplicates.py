@@ -10,8 +10,8 @@ sets.
 Groups of copies are never expanded into pairs.  Equal sets are one class with one
 representative.  In each band's bucket, first all members are compared with one member,
 the one with the most company.  Only buckets that hold several components after that
-need more: there, members outside the largest component are compared with members of
-other components, sketches first and then full sets, so only true links leave a bucket.
+need more: there, sketches tell which members look like one of another component, and the full
+sets of these are compared inside the bucket, so only true links leave it.
 """
 
 from __future__ import annotations
@@ -200,19 +200,20 @@ def find_groups(docs: DataFrame) -> DataFrame:
                .agg(F.max(F.struct("n", "label")).alias("top"), F.count("*").alias("labels"))
                .where("labels > 1").select("key", F.col("top.label").alias("largest")))
     mixed = stored(labelled.join(largest, "key"), "mixed-buckets")
-    sets = shingle_sets(docs.join(mixed.select("doc_id").distinct(), "doc_id", "left_semi"))
-    described = stored(chosen.select("doc_id", "n_shingles", "sketch", "bands").join(
-        sets.withColumnRenamed("id", "doc_id"), "doc_id"), "shingle-sets")
-    members = mixed.join(described, "doc_id").withColumn("earlier", F.slice("bands", 1, F.col("band")))
-    outside = members.where("label != largest").select(
-        "key", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "label", "n_shingles", "sketch", "earlier", "shingles")])
-    other = (F.col("label") != F.col("x_label")) & (
-        (F.col("label") == F.col("largest")) | (F.col("x_doc_id") < F.col("doc_id")))
+    members = mixed.join(chosen.select("doc_id", "n_shingles", "sketch", "bands"), "doc_id").withColumn(
+        "earlier", F.slice("bands", 1, F.col("band"))).drop("band", "bands")
+    others = members.select(*[F.col(c).alias(f"x_{c}") for c in members.columns])
     # Two sets that share several buckets are compared in the first of them.
-    first_shared = ~F.arrays_overlap("x_earlier", "earlier")
-    similar = _likely("x_n_shingles", "n_shingles", "x_sketch", "sketch") & first_shared & _similar(
-        F.size(F.array_intersect("x_shingles", "shingles")), F.col("x_n_shingles") + F.col("n_shingles"))
-    more = (outside.join(members, (outside["key"] == members["key"]) & other & similar)
+    likely = ((F.col("x_label") != F.col("label")) & _likely("x_n_shingles", "n_shingles", "x_sketch", "sketch")
+              & ~F.arrays_overlap("x_earlier", "earlier"))
+    # Only members that look like another one of their bucket need their full sets.
+    wanted = stored(members.join(others, (F.col("x_key") == F.col("key")) & likely, "left_semi"), "likely-members")
+    sets = stored(shingle_sets(docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")), "shingle-sets")
+    members = wanted.join(sets.withColumnRenamed("id", "doc_id"), "doc_id")
+    outside = members.where("label != largest").select(*[F.col(c).alias(f"x_{c}") for c in members.columns])
+    once = (F.col("label") == F.col("largest")) | (F.col("x_doc_id") < F.col("doc_id"))
+    similar = _similar(F.size(F.array_intersect("x_shingles", "shingles")), F.col("x_n_shingles") + F.col("n_shingles"))
+    more = (outside.join(members, (F.col("x_key") == F.col("key")) & once & likely & similar)
             .select(*_pair(F.col("x_doc_id"), F.col("doc_id"))).distinct())
     final = components(near.union(more))
 
