@@ -104,8 +104,19 @@ def count_words(docs: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
 
 
+def _frequent(counts: DataFrame) -> pd.DataFrame:
+    """The most frequent words, ``SHARED_WORDS`` at most, by falling count.  The least
+    count comes from a small table of magnitudes, so no other words reach the driver."""
+    magnitude = F.floor(16 * F.log2("n"))
+    sizes = counts.groupBy(magnitude.alias("magnitude")).agg(F.count("*").alias("words")).toPandas()
+    sizes = sizes.sort_values("magnitude", ascending=False)
+    inside = sizes["magnitude"][sizes["words"].cumsum() <= SHARED_WORDS]
+    found = counts.where(magnitude >= int(inside.min())) if len(inside) else counts.limit(0)
+    return found.toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
+
+
 def _vocabulary(counts: DataFrame, n_texts: int) -> Vocabulary:
-    top = counts.orderBy(F.desc("n"), "word").limit(SHARED_WORDS).toPandas()
+    top = _frequent(counts)
     endings = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
     total = np.zeros(CLASSES)
     total[OWN_CLASSES + endings["ending"].to_numpy(int)] = endings["n"] + UNSEEN * endings["words"]
