@@ -117,6 +117,26 @@ def resolve_lookups(transactions: DataFrame, customers: DataFrame, *,
     return classify(joined, grace_ms)
 
 
+def lookup_outcomes(transactions: DataFrame, customers: DataFrame, *,
+                    grace_ms: int = DEFAULT_GRACE_MS) -> DataFrame:
+    """The outcomes and times of :func:`resolve_lookups` without the versions found.
+
+    Whether a lookup finds anything by a given time depends only on when the account's
+    first version arrived, so one aggregate per account and a join for each side answer
+    it.  ``src_version`` and ``dest_version`` hold that arrival time.
+    """
+    first = lookup_versions(customers).groupBy("_k").agg(F.min("_t").alias("_first"))
+    a = F.col("arrival_ms").cast("long")
+    joined = transactions
+    for side in ("src", "dest"):
+        known = F.col(f"_{side}_first")
+        joined = (joined.join(first.select(F.col("_k").alias(f"{side}_acct"), F.col("_first").alias(f"_{side}_first")),
+                              f"{side}_acct", "left")
+                  .withColumns({f"_{side}_a": F.when(known <= a, known),
+                                f"_{side}_d": F.when(known <= a + F.lit(grace_ms), known)}))
+    return classify(joined, grace_ms).drop("_src_first", "_dest_first")
+
+
 def classify(df: DataFrame, grace_ms: int) -> DataFrame:
     """Turn the four as-of answers into the two lookups' outcomes and times."""
     a = F.col("arrival_ms").cast("long")

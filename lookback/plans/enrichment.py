@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lookback.functions.columns import utc_hour
 from lookback.operators.asof import LONG_MIN, asof_last, next_in_key
 from lookback.operators.lookup import (DEFAULT_GRACE_MS, DEFERRED, IMMEDIATE, UNMATCHED,
-                                       enrich, resolve_lookups, side_lookups)
+                                       enrich, lookup_outcomes, resolve_lookups, side_lookups)
 from lookback.sources.tables import customer_changes, transactions
 
 ENRICHED_COLUMNS = ["seq", "src_acct", "dest_acct", "trx_type", "amount", "cif", "src_name",
@@ -25,6 +25,10 @@ def _resolved(spark: SparkSession, base_dir: str, grace_ms: int = DEFAULT_GRACE_
                            grace_ms=grace_ms)
 
 
+def _outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lookup_outcomes(transactions(spark, base_dir), customer_changes(spark, base_dir))
+
+
 def enrich_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every transaction with the sender's ``cif`` and name and the receiver's name,
     from the customer version known on arrival or within the five-second wait."""
@@ -41,8 +45,10 @@ def enrich_with_grace(spark: SparkSession, base_dir: str, grace_ms: int = 60_000
 
 def sender_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first lookup alone: sender ``cif`` and name, the outcome and the time the
-    row leaves the lookup."""
-    return _resolved(spark, base_dir).select(
+    row leaves the lookup.  No receiver is looked up."""
+    senders = transactions(spark, base_dir).select(
+        "seq", "arrival_ms", "src_acct", F.lit(None).cast("string").alias("dest_acct"))
+    return resolve_lookups(senders, customer_changes(spark, base_dir)).select(
         "seq", "src_acct", F.col("src_version.cif").alias("cif"),
         F.col("src_version.name").alias("src_name"), "src_match", "src_leave_ms")
 
@@ -58,10 +64,8 @@ def receiver_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 def null_destination_bypass(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transactions without a receiver: they leave the second lookup the moment they
     leave the first, with no receiver name."""
-    return (_resolved(spark, base_dir)
-            .where(F.col("dest_acct").isNull())
-            .select("seq", "src_leave_ms", "emitted_ms",
-                    F.col("dest_version.name").alias("dest_name")))
+    return (_outcomes(spark, base_dir).where(F.col("dest_acct").isNull())
+            .select("seq", "src_leave_ms", "emitted_ms", F.lit(None).cast("string").alias("dest_name")))
 
 
 def late_customer_matches(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,7 +82,7 @@ def late_customer_matches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unmatched_timeouts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lookups whose account had no customer version by the deadline."""
-    sides = side_lookups(_resolved(spark, base_dir), extra=["seq", "arrival_ms", "deadline_ms"])
+    sides = side_lookups(_outcomes(spark, base_dir), extra=["seq", "arrival_ms", "deadline_ms"])
     return (sides.where(F.col("outcome") == UNMATCHED)
             .select("seq", "side", "acct", F.col("arrival_ms").cast("long").alias("arrival_ms"),
                     "deadline_ms"))
@@ -86,7 +90,7 @@ def unmatched_timeouts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def match_outcome_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly counts of lookup outcomes per side."""
-    sides = side_lookups(_resolved(spark, base_dir), extra=["arrival_ms"])
+    sides = side_lookups(_outcomes(spark, base_dir), extra=["arrival_ms"])
     return (sides.groupBy(utc_hour("arrival_ms").alias("hour"), "side",
                           F.col("outcome"))
             .agg(F.count(F.lit(1)).alias("n"))
@@ -96,7 +100,7 @@ def match_outcome_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def unmatched_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accounts whose transactions left without customer data, and whether a
     customer ever appeared for them."""
-    sides = side_lookups(_resolved(spark, base_dir), extra=["arrival_ms"])
+    sides = side_lookups(_outcomes(spark, base_dir), extra=["arrival_ms"])
     per_account = (sides.where((F.col("outcome") == UNMATCHED) & F.col("acct").isNotNull())
                    .groupBy("acct", "side")
                    .agg(F.count(F.lit(1)).alias("n_unmatched"),
@@ -148,7 +152,7 @@ def deleted_customer_matches(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_wait_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Waiting transactions that a single waiting slot per sender account would lose:
     another transaction of the same sender starts waiting within the grace time."""
-    waiting = (_resolved(spark, base_dir)
+    waiting = (_outcomes(spark, base_dir)
                .where(F.col("src_match").isin(DEFERRED, UNMATCHED))
                .select("seq", "src_acct", F.col("arrival_ms").cast("long").alias("arrival_ms")))
     nxt = next_in_key(waiting, key="src_acct", time="arrival_ms", order="seq",
@@ -161,7 +165,7 @@ def destination_wait_collisions(spark: SparkSession, base_dir: str) -> DataFrame
     """Transactions waiting for a receiver that a single waiting slot per receiving
     account would lose: the next row to wait for the same receiver starts before
     this one's deadline."""
-    waiting = (_resolved(spark, base_dir)
+    waiting = (_outcomes(spark, base_dir)
                .where(F.col("dest_match").isin(DEFERRED, UNMATCHED))
                .select("seq", "dest_acct", F.col("src_leave_ms").alias("wait_start_ms"),
                        "deadline_ms"))

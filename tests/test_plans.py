@@ -49,6 +49,14 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     assert "PushedFilters: [IsNotNull(op), Not(EqualTo(op,d)), IsNotNull(acct_number)]" in plan
 
 
+@pytest.mark.parametrize("job", [enrichment.match_outcome_summary, enrichment.unmatched_timeouts,
+                                 enrichment.null_destination_bypass])
+def test_outcome_reports_scan_each_feed_once_per_side(spark, small_dir, job):
+    plan = _plan(job(spark, small_dir))
+    assert plan.count("\nLocation: ") <= 3
+    assert "Window" not in plan
+
+
 def test_results_do_not_depend_on_shuffle_partitions(spark, data_root):
     base = os.path.join(data_root, "odd")
     before = spark.conf.get("spark.sql.shuffle.partitions")
