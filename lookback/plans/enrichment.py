@@ -187,8 +187,7 @@ def grace_sensitivity(spark: SparkSession, base_dir: str,
 
     A lookup waits exactly when its account's first customer version arrived after
     the transaction (or never), so the first version it could match is that first
-    version: one aggregate per account answers every candidate wait at once.  The
-    per-account table is joined with a size check, broadcast when small.
+    version: one aggregate per account answers every candidate wait at once.
     """
     born = (customer_changes(spark, base_dir)
             .where((F.col("op") != "d") & F.col("acct_number").isNotNull())
