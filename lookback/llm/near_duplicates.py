@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lookback.llm.graph import components
-from lookback.llm.storage import read, stored
+from lookback.llm.storage import read, selected, stored
 from lookback.llm.words import WordHasher, groups, mix, random_words, shingles, text_buffer
 
 LEAST_PERCENT = 75
@@ -155,8 +155,8 @@ def _linked(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame
     joined = pairs.join(side("a"), "a").join(side("b"), "b")
     likely = stored(joined.where(_likely("n_a", "n_b", "sketch_a", "sketch_b")).select("a", "b", "n_a", "n_b"),
                     "likely-pairs")
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(shingle_sets(docs.join(wanted, "doc_id", "left_semi")), "shingle-sets")
+    wanted = stored(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted-documents")
+    sets = stored(shingle_sets(selected(docs, wanted)), "shingle-sets")
     common = F.size(F.array_intersect("set_a", "set_b"))
     compared = (likely.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
                 .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
@@ -208,7 +208,7 @@ def find_groups(docs: DataFrame) -> DataFrame:
               & ~F.arrays_overlap("x_earlier", "earlier"))
     # Only members that look like another one of their bucket need their full sets.
     wanted = stored(members.join(others, (F.col("x_key") == F.col("key")) & likely, "left_semi"), "likely-members")
-    sets = stored(shingle_sets(docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")), "shingle-sets")
+    sets = stored(shingle_sets(selected(docs, wanted.select("doc_id").distinct())), "shingle-sets")
     members = wanted.join(sets.withColumnRenamed("id", "doc_id"), "doc_id")
     outside = members.where("label != largest").select(*[F.col(c).alias(f"x_{c}") for c in members.columns])
     once = (F.col("label") == F.col("largest")) | (F.col("x_doc_id") < F.col("doc_id"))
