@@ -13,6 +13,8 @@ NAME_TRIM_CHARS = "".join(chr(code) for code in range(0x00, 0x21))
 # A decimal number written as text: optional sign, digits, optional fraction,
 # optional exponent.
 DECIMAL_NUMBER_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+# The same with a decimal comma, where points may group the whole digits in threes.
+COMMA_NUMBER_PATTERN = r"\A[+-]?([0-9]+|[0-9]{1,3}(\.[0-9]{3})+),[0-9]+\z"
 
 MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
@@ -64,5 +66,11 @@ def is_decimal_text(text: Column) -> Column:
     return text.rlike(DECIMAL_NUMBER_PATTERN)
 
 
+def comma_number(text: Column) -> Column:
+    """The number that ``text`` holds with a decimal comma, else null."""
+    plain = F.translate(text, ",.", ".")
+    return F.when(text.rlike(COMMA_NUMBER_PATTERN), plain.cast("double"))
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

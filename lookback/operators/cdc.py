@@ -22,7 +22,9 @@ can never disagree about a record.  Each job is given the declared envelope sche
 ``payload.after``: strings must be JSON strings and are copied
 exactly; a ``DOUBLE`` accepts a JSON number or a string holding a decimal number;
 a ``BIGINT`` accepts only a JSON integer that fits in 64 bits (otherwise that field
-alone is null).  Unknown fields are ignored, missing ones are null.
+alone is null).  Unknown fields are ignored, missing ones are null.  A ``DOUBLE`` field
+whose metadata sets ``LOCAL_NUMBERS`` also accepts an empty string, read as null, and
+a number with a decimal comma.
 """
 
 from __future__ import annotations
@@ -31,7 +33,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lookback.functions.columns import is_decimal_text, micros_to_seconds, timestamp_to_ms
+from lookback import schemas
+from lookback.functions.columns import (comma_number, is_decimal_text, micros_to_seconds,
+                                        timestamp_to_ms)
 
 TOMBSTONE, MALFORMED, NO_PAYLOAD, DELETE, BAD_FIELD, OK = (
     "tombstone", "malformed", "no_payload", "delete", "bad_field", "ok")
@@ -40,7 +44,9 @@ RECORD_ID = ["topic", "partition", "offset"]
 
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 AFTER_PATH = "$.payload.after"
+BEFORE_PATH = "$.payload.before"
 OP_PATH = "$.payload.op"
+LOG_POSITION_PATH = "$.payload.source.lsn"
 
 
 def parse_document(value: Column) -> Column:
@@ -73,7 +79,11 @@ def bind_field(raw: Column, kind: Column, field: T.StructField) -> tuple[Column,
         is_number = kind.isin(*_INTEGER_KINDS, "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
         value = (F.when(is_text & is_decimal_text(text), text.cast("double"))
                  .when(is_number, F.try_variant_get(raw, "$", "double")))
-        return value, is_text & ~is_decimal_text(text)
+        rejected = is_text & ~is_decimal_text(text)
+        if field.metadata.get(schemas.LOCAL_NUMBERS):
+            value = F.coalesce(value, F.when(is_text, comma_number(text)))
+            rejected = rejected & (text != "") & comma_number(text).isNull()
+        return value, rejected
     if isinstance(field.dataType, T.LongType):
         return F.when(kind.isin(*_INTEGER_KINDS), F.try_variant_get(raw, "$", "bigint")), F.lit(False)
     raise TypeError(f"no binding rule for {field.dataType}")
@@ -83,8 +93,8 @@ def _bind_image(df: DataFrame, after: str, image: T.StructType) -> tuple[DataFra
     """Add one variant and one type-name column per image field, each computed once
     (separate projections, which the optimizer keeps apart because they are reused),
     and return the typed values and the combined reject flag."""
-    raw_cols = {f.name: f"_raw_{f.name}" for f in image.fields}
-    kind_cols = {f.name: f"_kind_{f.name}" for f in image.fields}
+    raw_cols = {f.name: f"{after}_raw_{f.name}" for f in image.fields}
+    kind_cols = {f.name: f"{after}_kind_{f.name}" for f in image.fields}
     df = df.select("*", *[F.try_variant_get(F.col(after), f"$.{f.name}", "variant")
                           .alias(raw_cols[f.name]) for f in image.fields])
     df = df.select("*", *[F.schema_of_variant(F.col(raw_cols[f.name])).alias(kind_cols[f.name])
@@ -97,10 +107,12 @@ def _bind_image(df: DataFrame, after: str, image: T.StructType) -> tuple[DataFra
     return df, [value.alias(f.name) for (value, _), f in zip(bound, image.fields)], rejected
 
 
-def parse_records(records: DataFrame, envelope: T.StructType) -> DataFrame:
+def parse_records(records: DataFrame, envelope: T.StructType, history: bool = False) -> DataFrame:
     """Add ``status``, ``extra_fields``, ``op`` and ``row`` (the typed row image,
     null unless the status is ``ok``) to every topic record.  Columns of the record
-    are kept; nothing is deduplicated or filtered here.
+    are kept; nothing is deduplicated or filtered here.  With ``history``, also add
+    ``old_row`` (the typed image before the change, null when it gives no row) and ``lsn``
+    (the position in the source's log, null unless it is an integer).
 
     The value is parsed once.  Filter the result only after an aggregate (such as
     the per-record deduplication): a filter directly on ``status`` would be pushed
@@ -113,6 +125,15 @@ def parse_records(records: DataFrame, envelope: T.StructType) -> DataFrame:
     df = df.select("*", F.map_keys(F.try_variant_get(F.col("_after"), "$", "map<string,variant>"))
                    .alias("_keys"))
     df, values, rejected = _bind_image(df, "_after", image)
+    past = []
+    if history:
+        df = df.select("*", F.try_variant_get(F.col("_doc"), BEFORE_PATH, "variant").alias("_before"),
+                       F.try_variant_get(F.col("_doc"), LOG_POSITION_PATH, "variant").alias("_lsn"))
+        df, old_values, old_rejected = _bind_image(df, "_before", image)
+        is_row = F.try_variant_get(F.col("_before"), "$", "map<string,variant>").isNotNull()
+        is_integer = F.schema_of_variant(F.col("_lsn")).isin(*_INTEGER_KINDS)
+        past = [F.when(is_row & ~old_rejected, F.struct(*old_values)).alias("old_row"),
+                F.when(is_integer, F.try_variant_get(F.col("_lsn"), "$", "bigint")).alias("lsn")]
 
     a = F.col("_after")
     is_object = F.col("_keys").isNotNull()
@@ -126,7 +147,7 @@ def parse_records(records: DataFrame, envelope: T.StructType) -> DataFrame:
     extra = F.array_sort(F.filter(F.col("_keys"), lambda k: ~F.array_contains(known, k)))
     helper = [c for c in df.columns if c.startswith("_")]
     df = df.select("*", status.alias("status"), extra.alias("extra_fields"),
-                   F.struct(*values).alias("_row"))
+                   F.struct(*values).alias("_row"), *past)
     return (df.withColumn("row", F.when(F.col("status") == OK, F.col("_row")))
             .drop(*helper, "_row"))
 
@@ -198,6 +219,14 @@ def quarantine(records: DataFrame, envelope: T.StructType) -> DataFrame:
     return rejected_records(triaged(records, envelope))
 
 
+def decode_again(quarantined: DataFrame, envelope: T.StructType) -> DataFrame:
+    """Quarantined records of a topic decoded with a corrected ``envelope``: their place,
+    the old ``status``, ``arrival_ms`` and ``value``, and the typed ``row``, null for those
+    that still give none."""
+    return (parse_records(quarantined.withColumnRenamed("status", "reason"), envelope)
+            .select(*RECORD_ID, F.col("reason").alias("status"), "arrival_ms", "value", "row"))
+
+
 def land(records: DataFrame) -> DataFrame:
     """Records as schemaless JSON: ``is_json`` and the parsed document as a
     ``VARIANT`` (null unless the value is valid UTF-8 JSON), one per distinct

@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lookback.functions.columns import utc_hour
+from lookback.functions.columns import timestamp_to_ms, utc_day, utc_hour
+from lookback.operators import corrections
 from lookback.operators.asof import LONG_MIN, asof_last, next_in_key
 from lookback.operators.lookup import (DEFAULT_GRACE_MS, DEFERRED, IMMEDIATE, UNMATCHED,
                                        enrich, lookup_outcomes, resolve_lookups, side_lookups)
+from lookback.session import work_dir
 from lookback.sources.tables import customer_changes, transactions
 
 ENRICHED_COLUMNS = ["seq", "src_acct", "dest_acct", "trx_type", "amount", "cif", "src_name",
@@ -204,3 +206,49 @@ def grace_sensitivity(spark: SparkSession, base_dir: str,
     return (waiting.groupBy(utc_hour("arrival_ms").alias("hour"))
             .agg(F.count(F.lit(1)).alias("n_waiting"), *counts,
                  F.count(F.when(F.col("first_version_ms").isNull(), True)).alias("never_known")))
+
+
+def busy_account_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account, side and UTC hour of arrival: transactions, those whose lookup found no
+    customer when it started, and the account's share of that side's traffic, to size the
+    lookups' time buckets and find accounts that dominate a partition."""
+    sides = side_lookups(_outcomes(spark, base_dir), extra=["arrival_ms"]).where(F.col("acct").isNotNull())
+    waited = F.col("outcome").isin(DEFERRED, UNMATCHED)
+    counts = (sides.groupBy("acct", "side", utc_hour("arrival_ms").alias("hour"))
+              .agg(F.count(F.lit(1)).alias("n_trx"), F.count(F.when(waited, True)).alias("n_waiting")))
+    totals = counts.groupBy("side", "hour").agg(F.sum("n_trx").alias("_all"))
+    return counts.join(totals, ["side", "hour"]).select(
+        "acct", "side", "hour", "n_trx", "n_waiting", (F.col("n_trx") / F.col("_all")).alias("share"))
+
+
+def unmatched_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the enriched table again with customers that arrived after the deadline, and
+    return the transactions that this completed."""
+    folder = work_dir(spark, "repaired")
+    corrections.repair_unmatched(transactions(spark, base_dir), customer_changes(spark, base_dir)) \
+        .write.parquet(folder)
+    return (spark.read.parquet(folder).where(F.col("src_repaired") | F.col("dest_repaired"))
+            .select("seq", "cif", "src_name", "dest_name", "src_repaired", "dest_repaired", "repaired_ms"))
+
+
+def customer_erasure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the enriched table without ids and names of customers deleted at the source,
+    and return it whole."""
+    folder = work_dir(spark, "erased")
+    corrections.erase_deleted(transactions(spark, base_dir), customer_changes(spark, base_dir)) \
+        .write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def customer_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outgoing transactions and amounts per customer and UTC day of business time.  A
+    transaction that the feed delivered more than once counts once, for the customer found
+    at its first delivery.  Only the sender is looked up."""
+    senders = transactions(spark, base_dir).withColumnRenamed("dest_acct", "receiver") \
+        .withColumn("dest_acct", F.lit(None).cast("string"))
+    found = resolve_lookups(senders, customer_changes(spark, base_dir))
+    once = (found.groupBy("src_acct", "receiver", "trx_type", "amount", "trx_timestamp")
+            .agg(F.min_by("src_version.cif", F.struct("arrival_ms", "seq")).alias("cif")))
+    return (once.groupBy("cif", utc_day(timestamp_to_ms("trx_timestamp")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_trx"),
+                 F.sum(F.coalesce("amount", F.lit(0.0))).alias("total_amount")))

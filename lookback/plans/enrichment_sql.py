@@ -155,3 +155,60 @@ SELECT make_timestamp((arrival_ms // 3600000) * 3600000 * 1000) AS hour,
        count(*) FILTER (WHERE lag <= 60000) AS matched_within_60s,
        count(*) FILTER (WHERE first_ms IS NULL) AS never_known
 FROM waiting GROUP BY ALL"""
+
+BUSY_ACCOUNT_PROFILE = _lookups() + """
+, counts AS (
+  SELECT acct, side, make_timestamp((arrival_ms // 3600000) * 3600000 * 1000) AS hour,
+         count(*) AS n_trx, count(*) FILTER (WHERE outcome IN ('deferred', 'unmatched')) AS n_waiting
+  FROM sides WHERE acct IS NOT NULL GROUP BY ALL
+)
+SELECT *, n_trx / sum(n_trx) OVER (PARTITION BY side, hour) AS share FROM counts"""
+
+# The first version after the deadline is taken literally, by an as-of join.
+REPAIRED_TRANSACTIONS = _lookups() + """
+, firsts AS (
+  SELECT acct_number AS acct, arrival_ms AS ms, cif,
+         regexp_replace(coalesce(first_name, '') || ' ' || coalesce(last_name, ''),
+                        '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS name
+  FROM customer_versions WHERE op <> 'd' AND acct_number IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY acct_number, arrival_ms ORDER BY seq) = 1
+), s AS (
+  SELECT l.*, f.cif AS s_cif, f.name AS s_name, f.ms AS s_ms
+  FROM (SELECT *, CASE WHEN src_match = 'unmatched' THEN src_acct END AS open_src,
+               CASE WHEN dest_match = 'unmatched' THEN dest_acct END AS open_dest FROM looked) l
+  ASOF LEFT JOIN firsts f ON l.open_src = f.acct AND l.deadline_ms < f.ms
+), b AS (
+  SELECT s.*, f.name AS d_name, f.ms AS d_ms
+  FROM s ASOF LEFT JOIN firsts f ON s.open_dest = f.acct AND s.deadline_ms < f.ms
+)
+SELECT seq, CASE WHEN s_ms IS NULL THEN cif ELSE s_cif END AS cif,
+       CASE WHEN s_ms IS NULL THEN src_name ELSE s_name END AS src_name,
+       CASE WHEN d_ms IS NULL THEN dest_name ELSE d_name END AS dest_name,
+       s_ms IS NOT NULL AS src_repaired, d_ms IS NOT NULL AS dest_repaired,
+       greatest(s_ms, d_ms) AS repaired_ms
+FROM b WHERE s_ms IS NOT NULL OR d_ms IS NOT NULL"""
+
+TRANSACTIONS_AFTER_ERASURE = _lookups() + """
+, gone AS (
+  SELECT cif FROM customer_versions GROUP BY cif HAVING arg_max(op, (arrival_ms, seq)) = 'd'
+), used AS (
+  SELECT l.*, l.src_vseq IN (SELECT seq FROM customer_versions JOIN gone USING (cif)) AS s,
+         l.dest_vseq IN (SELECT seq FROM customer_versions JOIN gone USING (cif)) AS d
+  FROM looked l
+)
+SELECT seq, src_acct, dest_acct, trx_type, amount, CASE WHEN s THEN NULL ELSE cif END AS cif,
+       CASE WHEN s THEN NULL ELSE src_name END AS src_name,
+       CASE WHEN d THEN NULL ELSE dest_name END AS dest_name,
+       timezone('UTC', trx_timestamp) AS trx_timestamp,
+       coalesce(s, false) AS src_erased, coalesce(d, false) AS dest_erased
+FROM used"""
+
+CUSTOMER_DAILY_TOTALS = _lookups() + """
+, once AS (
+  SELECT * FROM looked
+  QUALIFY row_number() OVER (PARTITION BY src_acct, dest_acct, trx_type, amount, trx_timestamp
+                             ORDER BY arrival_ms, seq) = 1
+)
+SELECT cif, CAST(timezone('UTC', trx_timestamp) AS DATE) AS day, count(*) AS n_trx,
+       sum(coalesce(amount, 0)) AS total_amount
+FROM once GROUP BY ALL"""

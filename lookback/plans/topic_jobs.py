@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lookback import schemas
-from lookback.operators import cdc, export, topic_health
+from lookback.operators import cdc, export, table_mirror, topic_health
 from lookback.operators.lookup import DEFAULT_GRACE_MS, enrich
 from lookback.plans.enrichment import enrich_transactions
 from lookback.session import work_dir
@@ -24,6 +24,9 @@ from lookback.sources.tables import spread_for_parsing
 from lookback.sources.tables import transaction_records as _transaction_records
 
 DEFAULT_TARGET = "enriched_transactions"
+REPLAY_GROUP = "enrichment-replay"
+# 2026-03-05 00:00 UTC, up to where the customer topic is compacted.
+DEFAULT_COMPACTION_MS = 1_772_668_800_000
 
 
 def transaction_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -34,7 +37,6 @@ def transaction_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """The customer record table, spread over the cores when it scans small."""
     return spread_for_parsing(_customer_records(spark, base_dir))
-REPLAY_GROUP = "enrichment-replay"
 
 
 def _both_topics(spark: SparkSession, base_dir: str, fn) -> DataFrame:
@@ -207,3 +209,50 @@ def resume_from_group_offsets(spark: SparkSession, base_dir: str,
     trx_recs = topics.select_from_start(transaction_records(spark, base_dir), group_id,
                                         consumer_offsets(spark, base_dir))
     return enrich_topics(trx_recs, customer_records(spark, base_dir))
+
+
+def quarantine_replay(spark: SparkSession, base_dir: str,
+                      envelope=schemas.LOCAL_AMOUNT_ENVELOPE) -> DataFrame:
+    """Decode quarantined records again with the corrected transaction ``envelope`` and
+    report which now give rows.  Recovered rows go to their own table; the other records
+    stay in a quarantine folder."""
+    root = work_dir(spark, "quarantine-replay")
+    cdc.quarantine(transaction_records(spark, base_dir), schemas.TRANSACTION_ENVELOPE) \
+        .write.parquet(f"{root}/transactions")
+    cdc.quarantine(customer_records(spark, base_dir), schemas.CUSTOMER_ENVELOPE) \
+        .write.parquet(f"{root}/customers")
+    place = [*cdc.RECORD_ID, "status", "arrival_ms", "value"]
+    again = cdc.decode_again(spark.read.parquet(f"{root}/transactions"), envelope).select(
+        *place, F.col("row").isNotNull().alias("recovered"), "row.src_acct", "row.dest_acct",
+        "row.trx_type", "row.amount", cdc.micros_to_seconds(F.col("row.trx_timestamp")).alias("trx_timestamp"))
+    customers = cdc.decode_again(spark.read.parquet(f"{root}/customers"), schemas.CUSTOMER_ENVELOPE).select(
+        *place, F.col("row").isNotNull().alias("recovered"))
+    again.unionByName(customers, allowMissingColumns=True).write.parquet(f"{root}/replayed")
+    replayed = spark.read.parquet(f"{root}/replayed")
+    replayed.where("recovered").drop("status", "value", "recovered").write.parquet(f"{root}/recovered")
+    replayed.where("not recovered").select(*place).write.parquet(f"{root}/quarantine")
+    return replayed.drop("arrival_ms", "value")
+
+
+def transaction_table_mirror(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current transactions table, which has no key, from its change topic: each
+    distinct row with the number of its copies."""
+    return table_mirror.transaction_table(transaction_records(spark, base_dir), schemas.TRANSACTION_ENVELOPE)
+
+
+def customer_topic_compaction(spark: SparkSession, base_dir: str,
+                              cut_ms: int = DEFAULT_COMPACTION_MS) -> DataFrame:
+    """Write the customer topic with only the records that lookups at or after ``cut_ms``
+    need: every later record, and up to then the last one that gives a row per account
+    number."""
+    records = customer_records(spark, base_dir)
+    later = F.unix_millis("timestamp") > cut_ms
+    old = records.where(~later)
+    last = F.max(F.struct("arrival_ms", "partition", "offset"))
+    needed = (cdc.decode_customers(old, schemas.CUSTOMER_ENVELOPE)
+              .where(F.col("acct_number").isNotNull()).groupBy("acct_number").agg(last.alias("_last"))
+              .select("_last.partition", "_last.offset"))
+    kept = old.join(needed, ["partition", "offset"], "left_semi").unionByName(records.where(later))
+    folder = work_dir(spark, "compacted-customers")
+    cdc.distinct_records(kept).select(*schemas.TOPIC_RECORD.fieldNames()).write.parquet(folder)
+    return spark.read.parquet(folder)

@@ -139,3 +139,39 @@ WITH s AS (
 SELECT DISTINCT r."partition", r."offset", epoch_ms(r."timestamp") AS arrival_ms
 FROM trx_records r LEFT JOIN s USING (topic, "partition")
 WHERE s.start_offset IS NULL OR r."offset" >= s.start_offset"""
+
+_AMOUNT_TEXT = "CASE WHEN status = 'bad_field' THEN json_extract_string(txt, '$.payload.after.amount') END"
+
+REPLAYED_QUARANTINE = f"""
+WITH t AS ({TRANSACTIONS_PARSED}), c AS ({CUSTOMERS_PARSED}), q AS (
+  SELECT *, {_AMOUNT_TEXT} AS amount_text FROM t WHERE status IN ('malformed', 'no_payload', 'bad_field')
+), again AS (
+  SELECT *, coalesce(amount_text = '' OR regexp_full_match(
+      amount_text, '[+-]?([0-9]+|[0-9]{{1,3}}(\\.[0-9]{{3}})+),[0-9]+'), false) AS recovered FROM q
+), typed AS (
+  SELECT topic, "partition", "offset", status, recovered, {_string('src_acct')}, {_string('dest_acct')},
+         {_string('trx_type')}, {_MICROS} AS micros,
+         replace(replace(amount_text, '.', ''), ',', '.') AS plain
+  FROM (SELECT * REPLACE (CASE WHEN recovered THEN txt END AS txt) FROM again)
+)
+SELECT topic, "partition", "offset", status, recovered, src_acct, dest_acct, trx_type,
+       CASE WHEN recovered THEN try_cast(plain AS DOUBLE) END AS amount,
+       make_timestamp(micros - micros % 1000000) AS trx_timestamp
+FROM typed
+UNION ALL
+SELECT topic, "partition", "offset", status, false, NULL, NULL, NULL, NULL, NULL
+FROM c WHERE status IN ('malformed', 'no_payload', 'bad_field')"""
+
+COMPACTED_CUSTOMER_TOPIC = f"""
+WITH p AS ({CUSTOMERS_PARSED}), d AS (
+  SELECT topic, "partition", "offset", "timestamp", {_string('acct_number')}
+  FROM (SELECT * REPLACE (CASE WHEN status = 'ok' THEN txt END AS txt) FROM p)
+  WHERE epoch_ms("timestamp") <= 1772668800000
+), last AS (
+  SELECT topic, "partition", "offset" FROM d WHERE acct_number IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY acct_number
+                             ORDER BY epoch_ms("timestamp") DESC, "partition" DESC, "offset" DESC) = 1
+)
+SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", timestampType
+FROM p WHERE epoch_ms("timestamp") > 1772668800000
+   OR (topic, "partition", "offset") IN (SELECT (topic, "partition", "offset") FROM last)"""

@@ -90,6 +90,13 @@ def envelope_schema(image: T.StructType) -> T.StructType:
 TRANSACTION_ENVELOPE = envelope_schema(TRANSACTION_IMAGE)
 CUSTOMER_ENVELOPE = envelope_schema(CUSTOMER_IMAGE)
 
+# Metadata key of a DOUBLE field that also accepts empty text and decimal commas.
+LOCAL_NUMBERS = "local_numbers"
+# The transaction envelope for feeds whose amounts may be empty or have a decimal comma.
+LOCAL_AMOUNT_ENVELOPE = envelope_schema(T.StructType([
+    T.StructField(f.name, f.dataType, metadata={LOCAL_NUMBERS: True}) if f.name == "amount" else f
+    for f in TRANSACTION_IMAGE.fields]))
+
 # Published record: field order is the order of the JSON object.
 ENRICHED = T.StructType([
     T.StructField("src_acct", T.StringType()),

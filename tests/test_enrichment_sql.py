@@ -19,6 +19,10 @@ CASES = [
     (enrichment.source_wait_collisions, enrichment_sql.SOURCE_WAIT_COLLISIONS),
     (enrichment.destination_wait_collisions, enrichment_sql.DESTINATION_WAIT_COLLISIONS),
     (enrichment.grace_sensitivity, enrichment_sql.GRACE_SENSITIVITY),
+    (enrichment.busy_account_profile, enrichment_sql.BUSY_ACCOUNT_PROFILE),
+    (enrichment.unmatched_repair, enrichment_sql.REPAIRED_TRANSACTIONS),
+    (enrichment.customer_erasure, enrichment_sql.TRANSACTIONS_AFTER_ERASURE),
+    (enrichment.customer_daily_totals, enrichment_sql.CUSTOMER_DAILY_TOTALS),
 ]
 
 

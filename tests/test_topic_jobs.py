@@ -18,6 +18,8 @@ CASES = [
     (topic_jobs.arrival_disorder, topic_jobs_sql.RECORD_TIME_DISORDER),
     (topic_jobs.committed_offset_lag, topic_jobs_sql.CONSUMER_LAG),
     (topic_jobs.source_start_position, topic_jobs_sql.RECORDS_FROM_GROUP_START),
+    (topic_jobs.quarantine_replay, topic_jobs_sql.REPLAYED_QUARANTINE),
+    (topic_jobs.customer_topic_compaction, topic_jobs_sql.COMPACTED_CUSTOMER_TOPIC),
 ]
 
 
