@@ -5,8 +5,8 @@ one by their last two letters.  Latent states emit classes, and a word's share o
 class comes from its count over all training texts.  Words outside the training texts
 count as half an occurrence of one more word in their class.
 
-Training is Baum-Welch.  Each round takes another part of the training texts, all parts
-in turn; tasks add up expected counts over their texts, and only the model's own tables,
+Training is Baum-Welch.  Every round reads all training texts, as class numbers stored
+once; tasks add up expected counts over their texts, and only the model's own tables,
 whose size is fixed, reach the driver.  Long texts are trained on in stretches.  Scoring
 runs the scaled forward recursion over each whole text, so it gives the model's exact
 likelihood.
@@ -147,35 +147,38 @@ class Chain:
         emit = (class_total + 1e-3)[:, None] * (0.5 + noise)
         return cls(np.full(STATES, 1 / STATES), (np.eye(STATES) * 0.9 + 0.1 / STATES), emit / emit.sum(axis=0))
 
-    def improved(self, counts: np.ndarray, class_total: np.ndarray, weight: float) -> Chain:
-        """The model of expected ``counts``, mixed with this one by ``weight``."""
+    @classmethod
+    def of_counts(cls, counts: np.ndarray, class_total: np.ndarray) -> Chain:
+        """The model of expected ``counts``."""
         first, step = counts[:STATES], counts[STATES:STATES + STATES ** 2].reshape(STATES, STATES)
         emit = counts[STATES + STATES ** 2:].reshape(CLASSES, STATES)
         prior = (class_total + 1e-3) / (class_total + 1e-3).sum()
-        new = [(first + 1) / (first + 1).sum(), (step + 0.1) / (step + 0.1).sum(axis=1, keepdims=True),
-               (emit + 50 * prior[:, None]) / (emit + 50 * prior[:, None]).sum(axis=0)]
-        return Chain(*[weight * n + (1 - weight) * o for n, o in zip(new, (self.first, self.step, self.emit))])
-
-    def expected_counts(self, classes: np.ndarray) -> np.ndarray:
-        """Baum-Welch counts of equally long sequences, one per row."""
-        n, length = classes.shape
-        emit = self.emit[classes.T]
-        forward, scale = np.empty((length, n, STATES)), np.empty((length, n, 1))
-        now = self.first * emit[0]
-        for t in range(length):
-            if t:
-                now = (forward[t - 1] @ self.step) * emit[t]
-            scale[t] = now.sum(axis=1, keepdims=True)
-            forward[t] = now / scale[t]
-        back, steps = np.ones((n, STATES)), np.zeros((STATES, STATES))
-        for t in range(length - 1, 0, -1):
-            ahead = emit[t] * back / scale[t]
-            steps += forward[t - 1].T @ ahead
+        return cls((first + 1) / (first + 1).sum(), (step + 0.1) / (step + 0.1).sum(axis=1, keepdims=True),
+                   (emit + 50 * prior[:, None]) / (emit + 50 * prior[:, None]).sum(axis=0))
+
+    def expected_counts(self, classes: np.ndarray, begin: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Baum-Welch counts of the sequences of ``lengths``, one at least, from ``begin`` on."""
+        order = np.argsort(-lengths, kind="stable")
+        begin, active = begin[order], np.searchsorted(-lengths[order], -np.arange(lengths.max()), "left").tolist()
+        seen = [classes[begin[:n] + t] for t, n in enumerate(active)]
+        forward, ahead = [], []
+        for t, n in enumerate(active):
+            emit = self.emit[seen[t]]
+            now = (forward[-1][:n] @ self.step if t else self.first) * emit
+            scale = now.sum(axis=1, keepdims=True)
+            forward.append(now / scale)
+            ahead.append(emit / scale)
+        back, steps = np.ones((active[-1], STATES)), np.zeros((STATES, STATES))
+        for t in range(len(active) - 1, 0, -1):
+            ahead[t] *= back
+            steps += forward[t - 1][:active[t]].T @ ahead[t]
             forward[t] *= back
-            back = ahead @ self.step.T
+            # Sequences that end here have nothing ahead.
+            back = np.ones((active[t - 1], STATES))
+            back[:active[t]] = ahead[t] @ self.step.T
         forward[0] *= back
-        flat = classes.T.ravel()
-        emitted = np.stack([np.bincount(flat, forward[:, :, s].ravel(), CLASSES) for s in range(STATES)], axis=1)
+        flat, weight = np.concatenate(seen), np.concatenate(forward)
+        emitted = np.stack([np.bincount(flat, weight[:, s], CLASSES) for s in range(STATES)], axis=1)
         return np.concatenate([forward[0].sum(axis=0), (steps * self.step).ravel(), emitted.ravel()])
 
     def log_likelihood(self, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -200,37 +203,49 @@ def _with_ends(values: np.ndarray, first: np.ndarray, end: int) -> tuple[np.ndar
     return np.insert(values, first[1:], end), first + np.arange(len(first))
 
 
+def _stretches(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and length of the stretches that the texts between ``first`` are cut into."""
+    lengths = np.diff(first)
+    n = -(-lengths // STRETCH)
+    begin = (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)) * STRETCH + np.repeat(first[:-1], n)
+    return begin, np.minimum(np.repeat(first[1:], n) - begin, STRETCH)
+
+
 def train(docs: DataFrame, vocabulary: Vocabulary) -> Chain:
-    """Baum-Welch over all texts of ``docs``, a different sixth of them in each round."""
+    """Baum-Welch over all texts of ``docs`` in each round."""
     spark = docs.sparkSession
     chain = Chain.start(vocabulary.class_total)
     words = spark.sparkContext.broadcast(vocabulary)
-    for turn in range(ROUNDS):
+
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = _Words()
+        for batch in batches:
+            hashes, endings, first = reader.read(batch.column(0))
+            classes, first = _with_ends(words.value.look_up(hashes, endings)[1], first, END_CLASS)
+            yield pa.RecordBatch.from_arrays(
+                [pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(classes.astype(np.int16)))],
+                names=["classes"])
+
+    texts = stored(docs.select("text").mapInArrow(classify, "classes array<short>"), "word-classes")
+    for _ in range(ROUNDS):
         model = spark.sparkContext.broadcast(chain)
 
         def expect(batches: Iterator[pa.RecordBatch], model=model) -> Iterator[pa.RecordBatch]:
-            reader, total = _Words(), np.zeros(STATES + STATES ** 2 + CLASSES * STATES)
+            total = np.zeros(STATES + STATES ** 2 + CLASSES * STATES)
             for batch in batches:
-                hashes, endings, first = reader.read(batch.column(0))
-                classes, first = _with_ends(words.value.look_up(hashes, endings)[1], first, END_CLASS)
-                lengths = np.diff(first)
-                full = np.concatenate([np.arange(a, b - STRETCH + 1, STRETCH) for a, b in zip(first, first[1:])] or [[]])
-                for k in range(0, len(full), 2048):
-                    at = full[k:k + 2048].astype(np.int64)
-                    total += model.value.expected_counts(classes[at[:, None] + np.arange(STRETCH)])
-                rest = lengths % STRETCH
-                for length in np.unique(rest[rest > 0]).tolist():
-                    at = (first[1:] - length)[rest == length]
-                    total += model.value.expected_counts(classes[at[:, None] + np.arange(length)])
+                column = batch.column(0)
+                classes = column.values.to_numpy(zero_copy_only=False)
+                begin, lengths = _stretches(column.offsets.to_numpy().astype(np.int64))
+                for k in range(0, len(begin), 2048):
+                    total += model.value.expected_counts(classes, begin[k:k + 2048], lengths[k:k + 2048])
             place = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(total[place])], names=["place", "value"])
 
-        part = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == turn).select("text")
-        found = (part.mapInArrow(expect, "place long, value double").groupBy("place")
+        found = (texts.mapInArrow(expect, "place long, value double").groupBy("place")
                  .agg(F.sum("value").alias("value")).toPandas())
         counts = np.zeros(STATES + STATES ** 2 + CLASSES * STATES)
         counts[found["place"].to_numpy(int)] = found["value"]
-        chain = chain.improved(counts, vocabulary.class_total, 1.0 if turn < 2 else 2 / (turn + 1))
+        chain = Chain.of_counts(counts, vocabulary.class_total)
     return chain
 
 
