@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -47,13 +47,14 @@ class TextEncoder:
 
     ``space`` is how its vocabulary writes a space, ``whole`` a pattern (RE2) of texts
     that must be encoded as one string, and ``own_prefix`` says that the tokenizer
-    itself puts a space before a text.
+    itself puts a space before a text.  ``check`` gets every string that the tokenizer
+    encodes, new parts joined, with its ids.
     """
 
     def __init__(self, tokenizer: Tokenizer, space: str = "Ġ", whole: str = WHITE_SPACE_RUNS,
-                 own_prefix: bool = False):
+                 own_prefix: bool = False, check: Callable[[str, np.ndarray], None] | None = None):
         tokenizer.encode_special_tokens = True
-        self.tokenizer, self.whole, self.own_prefix = tokenizer, whole, own_prefix
+        self.tokenizer, self.whole, self.own_prefix, self.check = tokenizer, whole, own_prefix, check
         self.opens = np.zeros(tokenizer.get_vocab_size(), bool)
         for token, i in tokenizer.get_vocab().items():
             self.opens[i] = token.startswith(space)
@@ -66,8 +67,12 @@ class TextEncoder:
         self.start, self.length = np.empty(0, np.int64), np.empty(0, np.int64)
 
     def _whole(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(x.ids, np.uint32)
-                for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found = [np.array(x.ids, np.uint32)
+                 for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        if self.check:
+            for text, ids in zip(texts, found):
+                self.check(text, ids)
+        return found
 
     def _learn(self, keys: list[int], parts: list[str], first: list[bool]) -> None:
         """Encode new parts.  Those after a space are encoded joined, many at a time;
