@@ -26,7 +26,7 @@ HEX = r"[0-9a-f]+"
 HEX_LONG = r"[0-9a-f]{32,}"
 ADDRESS = r"(?i:https?|ftp|jdbc:[a-z]{2,12}|mongodb|redis|postgres|mysql|amqp)://[^\s\"'<>]+"
 LOGIN = rf"(?i:username|user|login|client_?id|account){_TO_VALUE}[A-Za-z0-9+/_.@-]{{3,}}"
-BARE_KEY = r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])"
+BARE_KEY = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])"
 WEAK = rf"(?:{ADDRESS}|{LOGIN}|{BARE_KEY})"
 
 # In the order in which spans that start together are listed.
