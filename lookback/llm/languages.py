@@ -9,6 +9,7 @@ calibrates the score and the cross-entropy above which a text is rejected.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -40,13 +41,12 @@ _CHARACTER_VALUES = 1 << 16
 def _letters(text: str) -> np.ndarray:
     """Lower-case letters of a text as 16-bit values, every other character a space."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
-    table = _letter_table()
-    return np.where(table[np.minimum(codes, len(table) - 1)], codes & 0xFFFF, 32).astype(np.uint64)
+    return np.where(_letter_table()[codes], codes & 0xFFFF, 32).astype(np.uint64)
 
 
 def _letter_table(cache: list = []) -> np.ndarray:
     if not cache:
-        cache.append(np.array([chr(c).isalpha() for c in range(0x3000)] + [True]))
+        cache.append(np.array([chr(c).isalpha() for c in range(sys.maxunicode + 1)]))
     return cache[0]
 
 
