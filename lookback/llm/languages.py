@@ -28,12 +28,13 @@ DISCOUNT = 0.75
 # Labelled texts per language that the models learn from; a fifth of them calibrate.
 SAMPLE_TEXTS = 800
 CALIBRATION_PART = 5
-# The most frequent languages that are learned.
-LANGUAGES = 64
 UNKNOWN = "und"
 # Characters looked at together.
 GROUP_CHARS = 1 << 20
+# Sequences that a worker remembers, and their values in all languages together.
 KNOWN_SEQUENCES = 1_000_000
+KNOWN_VALUES = 16_000_000
+SHARPNESS = 2.0 ** np.arange(-1, 7)
 
 _CHARACTER_VALUES = 1 << 16
 
@@ -120,7 +121,7 @@ class Identifier:
     def _bits(self, keys: np.ndarray) -> np.ndarray:
         """Bits of each sequence by language; sequences seen before are remembered."""
         memory = self.__dict__.setdefault("memory", ({}, []))
-        if len(memory[0]) > KNOWN_SEQUENCES:
+        if len(memory[0]) > min(KNOWN_SEQUENCES, KNOWN_VALUES // len(self.models)):
             memory = self.__dict__["memory"] = ({}, [])
         place, rows = memory
         names = keys.tolist()
@@ -162,14 +163,12 @@ def _text_groups(batch: pa.RecordBatch, column: int) -> Iterator[tuple[int, list
 
 
 def learn(labelled: DataFrame) -> Identifier:
-    """Models from ``labelled`` (``doc_id``, ``text``, ``lang``).  Of each of the 64 most
-    frequent languages, the 800 texts whose ids hash lowest are used, as a whole.  Rows
-    with a null text or language teach nothing; without any, every text is rejected."""
+    """Models from ``labelled`` (``doc_id``, ``text``, ``lang``).  Of each language, the
+    800 texts whose ids hash lowest are used, as a whole.  Rows with a null text or
+    language teach nothing; without any, every text is rejected."""
     usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    frequent = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).select("lang")
     draw = F.row_number().over(W.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    drawn = (usable.select("doc_id", "lang").join(F.broadcast(frequent), "lang")
-             .withColumn("nth", draw).where(F.col("nth") <= SAMPLE_TEXTS))
+    drawn = usable.select("doc_id", "lang").withColumn("nth", draw).where(F.col("nth") <= SAMPLE_TEXTS)
     sample = stored(usable.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), "labelled-sample")
     calibrates = F.col("nth") % CALIBRATION_PART == 0
 
@@ -199,27 +198,29 @@ def _calibrate(identifier: Identifier, texts: DataFrame) -> Identifier:
     what lies within six standard deviations of the held-back texts."""
     shared = texts.sparkSession.sparkContext.broadcast(identifier)
 
+    place = {x: i for i, x in enumerate(identifier.languages)}
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = batch.column(0).to_pylist()
             for first, group in _text_groups(batch, 1):
                 bits = shared.value.entropies(group)
-                yield pa.RecordBatch.from_arrays([pa.array(langs[first:first + len(group)], pa.string()),
-                                                  pa.array(bits.tolist())], names=["lang", "bits"])
-
-    rows = [r for r in texts.select("lang", "text").mapInArrow(measure, "lang string, bits array<double>").collect()
-            if r["lang"] in identifier.languages and r["bits"][0] == r["bits"][0]]
+                true = np.array([place.get(x, -1) for x in langs[first:first + len(group)]])
+                usable = (true >= 0) & ~np.isnan(bits[:, 0])
+                bits, true = bits[usable], true[usable]
+                least = bits.min(axis=1)
+                losses = []
+                for sharpness in SHARPNESS:
+                    p = np.exp2(sharpness * (least[:, None] - bits))
+                    losses.append(-np.log(np.maximum(p[np.arange(len(true)), true] / p.sum(axis=1), 1e-12)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(least), pa.array(np.stack(losses, axis=1).tolist(), pa.list_(pa.float64()))],
+                    names=["least", "losses"])
+
+    rows = texts.select("lang", "text").mapInArrow(measure, "least double, losses array<double>").collect()
     if rows:
-        bits = np.array([r["bits"] for r in rows])
-        true = np.array([identifier.languages.index(r["lang"]) for r in rows])
-        least = bits.min(axis=1)
-        gaps = least[:, None] - bits
-
-        def loss(sharpness: float) -> float:
-            p = np.exp2(sharpness * gaps)
-            return -np.log(np.maximum((p / p.sum(axis=1, keepdims=True))[np.arange(len(true)), true], 1e-12)).mean()
-
-        identifier.sharpness = min((2.0 ** k for k in range(-1, 7)), key=loss)
+        least = np.array([r["least"] for r in rows])
+        identifier.sharpness = float(SHARPNESS[np.mean([r["losses"] for r in rows], axis=0).argmin()])
         identifier.most_bits = float(np.quantile(least, 0.99) + 6 * least.std())
     return identifier
 
