@@ -31,9 +31,7 @@ from lookback.llm.tokens import default_tokenizer_path, ids_crc32, ragged, text_
 MAGIC = b"RPS1"
 END_ID = 2
 SHARD_IDS = 1 << 19
-ROUNDS = 5
-RULES_PER_ROUND = 2_500
-LEAST_PAIRS = 12
+RULE_BYTES = 12
 
 
 @dataclass
@@ -47,42 +45,56 @@ class Shard:
     symbols: np.ndarray
 
 
-def _replace_pairs(symbols: np.ndarray, new: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Replace the most frequent pairs, left to right, by symbols from ``new`` on."""
+def _replace_pairs(symbols: np.ndarray, new: int, least: int, room: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Replace pairs that occur ``least`` times by up to ``room`` symbols from ``new`` on."""
     none = np.empty(0, np.int64)
     if len(symbols) < 2:
         return symbols, none, none
     pairs = symbols[:-1] << 32 | symbols[1:]
     code, unique = pd.factorize(pairs)
-    count = np.bincount(code)
-    often = np.flatnonzero(count >= LEAST_PAIRS)
-    often = often[np.argsort(-count[often], kind="stable")[:RULES_PER_ROUND]]
-    rule = np.full(len(unique), -1)
-    rule[often] = np.arange(len(often))
-    chosen = rule[code]
-    at = np.flatnonzero(chosen >= 0)
-    # Of overlapping pairs, the first, third, ... are replaced.
-    opens = np.concatenate([[True], np.diff(at) > 1]) if len(at) else np.empty(0, bool)
-    run_start = np.maximum.accumulate(np.where(opens, np.arange(len(at)), 0))
-    at = at[(np.arange(len(at)) - run_start) % 2 == 0]
+    # In a run of one symbol, only the first, third, ... pair can be replaced.
+    place = np.arange(len(pairs))
+    opens = np.concatenate([[True], pairs[1:] != pairs[:-1]])
+    free = (place - np.maximum.accumulate(np.where(opens, place, 0))) % 2 == 0
+    count = np.bincount(code[free], minlength=len(unique))
+    often = np.flatnonzero(count >= least)
+    often = often[np.argsort(-count[often], kind="stable")]
+    rank = np.full(len(unique), len(often))
+    rank[often] = np.arange(len(often))
+    # Of overlapping pairs, the more frequent one is replaced, so the first always pays.
+    here = np.concatenate([[len(often)], np.where(free, rank[code], len(often)), [len(often)]])
+    at = np.flatnonzero((here[1:-1] < here[:-2]) & (here[1:-1] < here[2:]))
+    chosen = here[at + 1]
+    paid = np.flatnonzero(np.bincount(chosen, minlength=len(often)) >= least)[:room]
+    rule = np.full(len(often), -1)
+    rule[paid] = np.arange(len(paid))
+    at, chosen = at[rule[chosen] >= 0], rule[chosen[rule[chosen] >= 0]]
     out = symbols.copy()
-    out[at] = new + chosen[at]
+    out[at] = new + chosen
     keep = np.ones(len(symbols), bool)
     keep[at + 1] = False
-    return out[keep], unique[often] >> 32, unique[often] & 0xFFFFFFFF
+    made = unique[often[paid]]
+    return out[keep], made >> 32, made & 0xFFFFFFFF
 
 
 def compress(doc_ids: np.ndarray, documents: list[np.ndarray]) -> bytes:
-    """A shard with the ids of ``documents``."""
+    """A shard with the ids of ``documents``.  Pairs are replaced until none saves more
+    than its rule takes.  Where ids fit 16 bits, so do all symbols: one beyond would double
+    the size of every other."""
     ids = np.concatenate([*documents, np.empty(0, np.uint32)]).astype(np.int64)
     base = int(ids.max(initial=0)) + 1
     left, right = np.empty(0, np.int64), np.empty(0, np.int64)
     symbols = ids
-    for _ in range(ROUNDS):
-        symbols, a, b = _replace_pairs(symbols, base + len(left))
-        if not len(a):
-            break
-        left, right = np.concatenate([left, a]), np.concatenate([right, b])
+    short = base < 1 << 16
+    least = RULE_BYTES // (2 if short else 4) + 1
+    # Frequent pairs come first, as rarer ones that overlap them would break them up.
+    for often in (16 * least, 4 * least, 2 * least, least):
+        while True:
+            new = base + len(left)
+            symbols, a, b = _replace_pairs(symbols, new, often, (1 << 16 if short else 1 << 32) - new)
+            if not len(a):
+                break
+            left, right = np.concatenate([left, a]), np.concatenate([right, b])
     sizes = _sizes(base, left, right)
     top = int(symbols.max(initial=0))
     head = np.array([len(documents), len(left), len(symbols), base], "<u4")
