@@ -9,6 +9,7 @@ where such cuts could change the ids, are encoded as one string.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -22,7 +23,7 @@ from tokenizers import Tokenizer
 from lookback.llm.words import WordHasher, groups, text_buffer
 
 BYTE_BPE = "byte_bpe_50k.json"
-# Parts kept by a worker; beyond it the cache starts anew.
+# Parts kept by a worker, about 35 bytes each; beyond it the cache starts anew.
 CACHED_PARTS = 1_500_000
 JOINED_PARTS = 2_000
 
@@ -48,12 +49,15 @@ class TextEncoder:
     ``space`` is how its vocabulary writes a space, ``whole`` a pattern (RE2) of texts
     that must be encoded as one string, and ``own_prefix`` says that the tokenizer
     itself puts a space before a text.  ``check`` gets every string that the tokenizer
-    encodes, new parts joined, with its ids.
+    encodes, new parts joined, with its ids.  A text that holds a special token of the
+    tokenizer is encoded as one string, as the tokenizer itself would treat it.
     """
 
     def __init__(self, tokenizer: Tokenizer, space: str = "Ġ", whole: str = WHITE_SPACE_RUNS,
                  own_prefix: bool = False, check: Callable[[str, np.ndarray], None] | None = None):
-        tokenizer.encode_special_tokens = True
+        if not tokenizer.encode_special_tokens:
+            special = [re.escape(x.content) for x in tokenizer.get_added_tokens_decoder().values()]
+            whole = "|".join([whole, *special])
         self.tokenizer, self.whole, self.own_prefix, self.check = tokenizer, whole, own_prefix, check
         self.opens = np.zeros(tokenizer.get_vocab_size(), bool)
         for token, i in tokenizer.get_vocab().items():
@@ -62,9 +66,11 @@ class TextEncoder:
         self._clear()
 
     def _clear(self) -> None:
-        self.place: dict[int, int] = {}
+        # Known parts by rising key.  The last key closes the list, so every search ends
+        # at an entry, even in an empty cache.
+        self.keys = np.array([np.iinfo(np.uint64).max], np.uint64)
+        self.start, self.length = np.zeros(1, np.int64), np.zeros(1, np.int64)
         self.ids = np.empty(0, np.uint32)
-        self.start, self.length = np.empty(0, np.int64), np.empty(0, np.int64)
 
     def _whole(self, texts: list[str]) -> list[np.ndarray]:
         found = [np.array(x.ids, np.uint32)
@@ -74,7 +80,7 @@ class TextEncoder:
                 self.check(text, ids)
         return found
 
-    def _learn(self, keys: list[int], parts: list[str], first: list[bool]) -> None:
+    def _learn(self, keys: np.ndarray, parts: list[str], first: list[bool]) -> None:
         """Encode new parts.  Those after a space are encoded joined, many at a time;
         their ids are told apart by the tokens that begin with a space."""
         alone = [i for i, x in enumerate(first) if x]
@@ -87,20 +93,20 @@ class TextEncoder:
             lengths.append(np.diff(np.append(np.flatnonzero(self.opens[ids]), len(ids))))
             if len(lengths[-1]) != len(part):
                 raise ValueError("the vocabulary joins words across spaces")
-        order = alone + after
         length = np.concatenate(lengths)
-        base = len(self.start)
-        self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(length) - length])
-        self.length = np.concatenate([self.length, length])
+        keys = np.concatenate([keys[alone + after], self.keys])
+        order = np.argsort(keys, kind="stable")
+        self.keys = keys[order]
+        self.start = np.concatenate([len(self.ids) + np.cumsum(length) - length, self.start])[order]
+        self.length = np.concatenate([length, self.length])[order]
         self.ids = np.concatenate([self.ids, *found])
-        self.place.update((keys[i], base + n) for n, i in enumerate(order))
 
     def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn; a null text has none."""
         whole = pc.fill_null(pc.match_substring_regex(column, self.whole), False).to_numpy(zero_copy_only=False)
         data, offsets = text_buffer(column)
         for a, b in groups(offsets):
-            if len(self.place) > CACHED_PARTS:
+            if len(self.keys) > CACHED_PARTS:
                 self._clear()
             yield from self._group(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], whole[a:b])
 
@@ -114,25 +120,21 @@ class TextEncoder:
         seen = np.flatnonzero(~skip)
         sample = np.empty(len(unique), np.int64)
         sample[code[::-1]] = seen[::-1]
-        names = unique.tolist()
-        new = [i for i, k in enumerate(names) if k not in self.place]
-        if new:
+        new = np.flatnonzero(self.keys[np.searchsorted(self.keys, unique)] != unique)
+        if len(new):
             heads = set() if self.own_prefix else set(opens[:-1].tolist())
             at = sample[new].tolist()
-            self._learn([names[i] for i in new],
-                        [data[starts[i]:ends[i]].tobytes().decode("utf-8", "replace") for i in at],
+            self._learn(unique[new], [data[starts[i]:ends[i]].tobytes().decode("utf-8", "replace") for i in at],
                         [i in heads for i in at])
-        places = np.array([self.place[k] for k in names], np.int64)
         which = np.zeros(len(keys), np.int64)
-        which[seen] = places[code]
-        lengths = np.where(skip, 0, self.length[which]) if len(keys) else np.empty(0, np.int64)
-        ids = self.ids[ragged(self.start[which] if len(keys) else lengths, lengths)]
+        which[seen] = np.searchsorted(self.keys, unique)[code]
+        lengths = np.where(skip, 0, self.length[which])
+        ids = self.ids[ragged(self.start[which], lengths)]
         cut = np.concatenate([[0], np.cumsum(lengths)])[opens]
+        as_one_string = iter(self._whole([data[offsets[i]:offsets[i + 1]].tobytes().decode("utf-8", "replace")
+                                          for i in np.flatnonzero(whole)]))
         for i, as_one in enumerate(whole):
-            if as_one:
-                yield self._whole([data[offsets[i]:offsets[i + 1]].tobytes().decode("utf-8", "replace")])[0]
-            else:
-                yield ids[cut[i]:cut[i + 1]]
+            yield next(as_one_string) if as_one else ids[cut[i]:cut[i + 1]]
 
     def _parts(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start and end of the strings between single spaces, empty ones included, and
