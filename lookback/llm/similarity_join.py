@@ -7,8 +7,9 @@ is kept.  A document can only be linked with a member of a group if enough of it
 are in that union, so all other groups stay closed; a group that qualifies is opened and its
 members are compared exactly.
 
-Which groups to test at all follows from the rarest tokens: a linked document shares one
-of its rarest 15% with its partner.  Tokens are ranked by counts over all documents.
+Which groups to test at all follows from the rarest tokens.  Leave out all but the rarest
+15% of two linked documents' tokens, plus eight more, and they still share eight.  Tokens
+are ranked by counts over all documents.
 
 Links are wanted for the components that they form, so copies are never expanded into
 pairs: each task keeps only links that join two parts, and documents look only for groups
@@ -33,6 +34,8 @@ SHINGLE_WORDS = 4
 LEAST_PERCENT = 85
 # Counters for token frequencies; tokens share them by hash, which only blurs the ranking.
 COUNTERS = 1 << 18
+# Tokens that the rarest ones of linked documents have in common at least.
+SHARED = 8
 # A group has about this many members and shingles at most, a task so many of the asking
 # documents' shingles.
 GROUP_MEMBERS, GROUP_SHINGLES = 64, 1 << 20
@@ -72,7 +75,8 @@ def token_frequencies(docs: DataFrame) -> np.ndarray:
 
 def describe(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
     """``doc_id``, ``n_shingles``, two hashes of the whole set, its ``smallest`` token and
-    its ``rarest`` tokens, for every row of ``docs`` that has words."""
+    its ``rarest`` tokens, for every row of ``docs`` that has words.  Of the rarest tokens the
+    low 32 bits are kept; equal ones only add candidates."""
     shared = docs.sparkSession.sparkContext.broadcast(frequencies)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,22 +86,22 @@ def describe(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
                 continue
             places, sets = zip(*found)
             # A set of n tokens shares at least 85% of them with any linked set.
-            rarest = [x[np.argsort(shared.value[_counter(x)], kind="stable")[:len(x) + (-LEAST_PERCENT * len(x)) // 100 + 1]]
+            rarest = [x[np.argsort(shared.value[_counter(x)], kind="stable")[:len(x) + (-LEAST_PERCENT * len(x)) // 100 + SHARED]]
                       for x in sets]
             start, values = np.cumsum([0, *map(len, sets[:-1])]), np.concatenate(sets)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(places)), pa.array([len(x) for x in sets], pa.int64()),
                  *[pa.array(np.add.reduceat(mix(values ^ np.uint64(salt)), start).view(np.int64)) for salt in (0, 0xA5A5A5A5)],
                  pa.array(np.minimum.reduceat(mix(values ^ np.uint64(0x5A5A5A5A)), start).view(np.int64)),
-                 _lists(rarest)], names=["doc_id", "n_shingles", "set_1", "set_2", "smallest", "rarest"])
+                 _lists(rarest, np.int32)], names=["doc_id", "n_shingles", "set_1", "set_2", "smallest", "rarest"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        build, "doc_id long, n_shingles long, set_1 long, set_2 long, smallest long, rarest array<long>")
+        build, "doc_id long, n_shingles long, set_1 long, set_2 long, smallest long, rarest array<int>")
 
 
-def _lists(sets: list[np.ndarray]) -> pa.Array:
+def _lists(sets: list[np.ndarray], kind: type = np.int64) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, sets)]), pa.int32()),
-                                    pa.array(np.concatenate(sets).view(np.int64)))
+                                    pa.array(np.concatenate(sets).view(np.int64).astype(kind)))
 
 
 def token_sets(docs: DataFrame) -> DataFrame:
@@ -152,35 +156,55 @@ def open_group(members: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def _compare(pairs: DataFrame, placed: DataFrame, sets: DataFrame) -> DataFrame:
+def _compare(pairs: DataFrame, placed: DataFrame, docs: DataFrame) -> DataFrame:
     """Links found by opening each group (``group``) for the documents (``id``) that
     ``pairs`` names.  Many documents for one group are dealt over several tasks."""
     pairs = stored(pairs, "group-pairs")
-    asking = pairs.join(sets, "id")
     parts = stored(pairs.join(placed.select("id", "n_shingles"), "id").groupBy("group").agg(
         F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).alias("parts")), "group-parts")
-    asking = asking.join(parts, "group").withColumn("part", F.pmod(F.xxhash64("id"), "parts")).select("group", "part", "id", F.col("tokens").alias("own"))
-    members = (placed.select("id", "group").join(parts, "group").join(sets, "id")
+    opened = stored(placed.select("id", "group").join(parts, "group"), "opened-groups")
+    wanted = stored(pairs.select("id").union(opened.select("id")).distinct().withColumnRenamed("id", "doc_id"), "wanted-documents")
+    sets = stored(token_sets(selected(docs, wanted)), "token-sets")
+    asking = (pairs.join(parts, "group").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+              .join(sets, "id").select("group", "part", "id", F.col("tokens").alias("own")))
+    members = (opened.join(sets, "id")
                .select("group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "id", "tokens"))
     return stored(members.groupBy("group", "part").cogroup(asking.groupBy("group", "part"))
                   .applyInPandas(open_group, "a long, b long"), "links")
 
 
-def _candidates(entries: DataFrame, placed: DataFrame, links: DataFrame, leaders_only: bool) -> DataFrame:
-    """Documents and the groups to test for them: those that share one of the rarest
-    tokens, have members of a fitting size and of a larger component."""
-    found = components(links).withColumnRenamed("component", "label")
+def _within_groups(entries: DataFrame, placed: DataFrame) -> DataFrame:
+    """Documents that share enough of their rarest tokens with others of their own group."""
+    rows = entries.join(placed, "id")
+    several = rows.groupBy("token", "group").agg(F.count("*").alias("members")).where("members > 1")
+    return _sharing(rows.join(several, ["token", "group"]))
+
+
+def _sharing(matches: DataFrame) -> DataFrame:
+    """The pairs ``id``, ``group`` of ``matches``, one row per common token, that have
+    enough of them."""
+    needed = F.least(F.lit(SHARED), F.ceil(LEAST_PERCENT * F.first("n_shingles") / 100))
+    return matches.groupBy("id", "group").agg((F.count("*") >= needed).alias("enough")).where("enough").select("id", "group")
+
+
+def _between_groups(entries: DataFrame, placed: DataFrame, links: DataFrame, leaders_only: bool) -> DataFrame:
+    """Documents and the groups to test for them: those that share enough of the rarest
+    tokens, have members of a fitting size and of a larger component.  With
+    ``leaders_only``, one document stands for each component of several."""
+    found = stored(components(links).withColumnRenamed("component", "label"), "labels")
     sizes = found.groupBy("label").agg(F.count("*").alias("company"))
-    labelled = stored(placed.join(found.join(sizes, "label"), "id", "left").select(
-        "id", "group", "n_shingles", F.struct(F.coalesce("company", F.lit(1)).alias("company"),
-                                              F.coalesce("label", "id").alias("label")).alias("part_of")), "labelled")
-    rows = entries.join(labelled, "id")
+    part_of = F.struct(F.coalesce("company", F.lit(1)).alias("company"), F.coalesce("label", "id").alias("label"))
+    rows = entries.join(placed.join(found.join(sizes, "label"), "id", "left").select(
+        "id", "group", "n_shingles", part_of.alias("part_of")), "id")
+    rows = stored(rows, "labelled-tokens")
     matrix = rows.groupBy("token", "group").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"),
                                                 F.max("part_of").alias("largest"))
     asking = rows.where((F.col("part_of.company") > 1) & (F.col("part_of.label") == F.col("id"))) if leaders_only else rows
+    top = rows.groupBy("token").agg(F.max("part_of").alias("top"))
+    asking = asking.join(top, "token").where(F.col("top") > F.col("part_of")).select("token", "id", "n_shingles", "part_of")
     fits = ((100 * F.col("most") >= LEAST_PERCENT * F.col("n_shingles")) & (LEAST_PERCENT * F.col("least") <= 100 * F.col("n_shingles"))
             & (F.col("largest") > F.col("part_of")))
-    return asking.select("token", "id", "n_shingles", "part_of").join(matrix, "token").where(fits).select("id", "group").distinct()
+    return _sharing(asking.join(matrix, "token").where(fits))
 
 
 def join_similar(docs: DataFrame) -> DataFrame:
@@ -192,23 +216,21 @@ def join_similar(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     described = stored(describe(docs, token_frequencies(docs)), "described")
+    # Of equal sets one is compared for all.
     classes = stored(described.groupBy("set_1", "set_2", "n_shingles").agg(
         F.min("doc_id").alias("id"), F.min("smallest").alias("smallest"), F.min_by("rarest", "doc_id").alias("rarest")), "classes")
 
     splits = classes.groupBy("smallest").agg(F.ceil(F.greatest(
-        F.count("*") / GROUP_MEMBERS, F.sum("n_shingles") / GROUP_SHINGLES)).alias("splits"), F.count("*").alias("members"))
+        F.count("*") / GROUP_MEMBERS, F.sum("n_shingles") / GROUP_SHINGLES)).alias("splits"))
     placed = stored(classes.join(splits, "smallest").select(
-        "id", "n_shingles", "members", F.xxhash64("smallest", F.pmod(F.xxhash64("id"), "splits")).alias("group")), "placed")
+        "id", "n_shingles", F.xxhash64("smallest", F.pmod(F.xxhash64("id"), "splits")).alias("group")), "placed")
     tokens = classes.select("id", F.explode("rarest").alias("token"))
     entries = stored(tokens.join(tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1"), "token").select("token", "id"), "entries")
 
-    together = placed.where("members > 1")
-    wanted = stored(entries.select("id").union(together.select("id")).distinct().withColumnRenamed("id", "doc_id"), "wanted-documents")
-    sets = stored(token_sets(selected(docs, wanted)), "token-sets")
-    links = _compare(together.select("id", "group"), placed, sets)
+    links = _compare(_within_groups(entries, placed), placed, docs)
     # One member of each component first: that joins most of a large group of copies.
     for leaders_only in (True, False):
-        links = links.union(_compare(_candidates(entries, placed, links, leaders_only), placed, sets))
+        links = links.union(_compare(_between_groups(entries, placed, links, leaders_only), placed, docs))
 
     grouped = (described.select("doc_id", "n_shingles", "set_1", "set_2").join(classes.drop("smallest", "rarest"), ["set_1", "set_2", "n_shingles"])
                .join(components(links), "id", "left").select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id")))
