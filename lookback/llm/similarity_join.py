@@ -2,8 +2,8 @@
 
 A document is the set of its 4-word shingles, and two are linked when their sets have a
 Jaccard similarity of 0.85 or more.  Equal sets are one class.  Similar classes, those with
-the same smallest hash, form groups, and for every group the union of its members' tokens
-is kept.  A document can only be linked with a member of a group if enough of its own tokens
+the same smallest hash among their more common tokens, form groups, and for every group the
+union of its members' tokens is kept.  A document can only be linked with a member of a group if enough of its own tokens
 are in that union, so all other groups stay closed; a group that qualifies is opened and its
 members are compared exactly.
 
@@ -38,7 +38,7 @@ COUNTERS = 1 << 18
 SHARED = 8
 # A group has about this many members and shingles at most, a task so many of the asking
 # documents' shingles.
-GROUP_MEMBERS, GROUP_SHINGLES = 64, 1 << 20
+GROUP_MEMBERS, GROUP_SHINGLES = 1024, 1 << 20
 
 
 def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -74,8 +74,8 @@ def token_frequencies(docs: DataFrame) -> np.ndarray:
 
 
 def describe(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
-    """``doc_id``, ``n_shingles``, two hashes of the whole set, its ``smallest`` token and
-    its ``rarest`` tokens, for every row of ``docs`` that has words.  Of the rarest tokens the
+    """``doc_id``, ``n_shingles``, two hashes of the whole set, the ``smallest`` of its
+    more common tokens and its ``rarest`` tokens, for every row of ``docs`` that has words.  Of the rarest tokens the
     low 32 bits are kept; equal ones only add candidates."""
     shared = docs.sparkSession.sparkContext.broadcast(frequencies)
 
@@ -86,14 +86,15 @@ def describe(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
                 continue
             places, sets = zip(*found)
             # A set of n tokens shares at least 85% of them with any linked set.
-            rarest = [x[np.argsort(shared.value[_counter(x)], kind="stable")[:len(x) + (-LEAST_PERCENT * len(x)) // 100 + SHARED]]
-                      for x in sets]
+            ranked = [x[np.argsort(shared.value[_counter(x)], kind="stable")] for x in sets]
+            cuts = [len(x) + (-LEAST_PERCENT * len(x)) // 100 + SHARED for x in sets]
+            smallest = [mix(x[n:] if n < len(x) else x).min() for x, n in zip(ranked, cuts)]
             start, values = np.cumsum([0, *map(len, sets[:-1])]), np.concatenate(sets)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(places)), pa.array([len(x) for x in sets], pa.int64()),
                  *[pa.array(np.add.reduceat(mix(values ^ np.uint64(salt)), start).view(np.int64)) for salt in (0, 0xA5A5A5A5)],
-                 pa.array(np.minimum.reduceat(mix(values ^ np.uint64(0x5A5A5A5A)), start).view(np.int64)),
-                 _lists(rarest, np.int32)], names=["doc_id", "n_shingles", "set_1", "set_2", "smallest", "rarest"])
+                 pa.array(np.array(smallest, np.uint64).view(np.int64)),
+                 _lists([x[:n] for x, n in zip(ranked, cuts)], np.int32)], names=["doc_id", "n_shingles", "set_1", "set_2", "smallest", "rarest"])
 
     return docs.select("doc_id", "text").mapInArrow(
         build, "doc_id long, n_shingles long, set_1 long, set_2 long, smallest long, rarest array<int>")

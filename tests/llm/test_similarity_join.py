@@ -48,7 +48,7 @@ def _copies():
     return list(enumerate(rows, 7))
 
 
-@pytest.mark.parametrize("members", [64, 3])
+@pytest.mark.parametrize("members", [1024, 3])
 def test_equals_all_pairs(spark, monkeypatch, members):
     monkeypatch.setattr(similarity_join, "GROUP_MEMBERS", members)
     monkeypatch.setattr(similarity_join, "GROUP_SHINGLES", 50 * members)
