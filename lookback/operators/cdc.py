@@ -49,17 +49,19 @@ OP_PATH = "$.payload.op"
 LOG_POSITION_PATH = "$.payload.source.lsn"
 
 
-def parse_document(value: Column) -> Column:
-    """The one JSON document that ``value`` holds, as a variant; null when the value is
-    not valid UTF-8, no valid JSON, or has text after the document.  The parser stops at
-    the end of the first document, so the value is parsed as a field of an object whose
-    second field must follow it."""
-    text = value.cast("string")
+def parse_document(records: DataFrame, name: str) -> DataFrame:
+    """Add the one JSON document that ``value`` holds, as the variant ``name``; null when the
+    value is not valid UTF-8, no valid JSON, or has text after the document.  An object that
+    repeats a name counts as no valid JSON.  The parser stops at the end of the first
+    document, so the value is parsed as a field of an object whose second field must follow
+    it.  That parse has a column of its own, so that it runs once."""
+    text = F.col("value").cast("string")
     wrapped = F.when(F.is_valid_utf8(text), F.try_parse_json(
         F.concat(F.lit('{"v":'), text, F.lit('\n,"end":0}'))))
-    names = F.map_keys(F.try_variant_get(wrapped, "$", "map<string,variant>"))
+    names = F.map_keys(F.try_variant_get(F.col("_wrapped"), "$", "map<string,variant>"))
     whole = F.array_sort(names) == F.array(F.lit("end"), F.lit("v"))
-    return F.when(whole, F.try_variant_get(wrapped, "$.v", "variant"))
+    document = F.when(whole, F.try_variant_get(F.col("_wrapped"), "$.v", "variant"))
+    return records.select("*", wrapped.alias("_wrapped")).select("*", document.alias(name)).drop("_wrapped")
 
 
 def row_image(envelope: T.StructType) -> T.StructType:
@@ -119,7 +121,7 @@ def parse_records(records: DataFrame, envelope: T.StructType, history: bool = Fa
     below these projections with the parse inlined into its condition.
     """
     image = row_image(envelope)
-    df = records.select("*", parse_document(F.col("value")).alias("_doc"))
+    df = parse_document(records, "_doc")
     df = df.select("*", F.try_variant_get(F.col("_doc"), AFTER_PATH, "variant").alias("_after"),
                    F.try_variant_get(F.col("_doc"), OP_PATH, "string").alias("op"))
     df = df.select("*", F.map_keys(F.try_variant_get(F.col("_after"), "$", "map<string,variant>"))
@@ -231,8 +233,8 @@ def land(records: DataFrame) -> DataFrame:
     """Records as schemaless JSON: ``is_json`` and the parsed document as a
     ``VARIANT`` (null unless the value is valid UTF-8 JSON), one per distinct
     record, keeping its place and time."""
-    return (records.select(*RECORD_ID, timestamp_to_ms("timestamp").alias("arrival_ms"),
-                           parse_document(F.col("value")).alias("value"))
+    return (parse_document(records, "_doc")
+            .select(*RECORD_ID, timestamp_to_ms("timestamp").alias("arrival_ms"), F.col("_doc").alias("value"))
             .dropDuplicates(RECORD_ID)
             .select(*RECORD_ID, "arrival_ms", F.col("value").isNotNull().alias("is_json"), "value"))
 

@@ -107,3 +107,11 @@ def test_start_positions(spark):
     # latest commit by time, ties to the larger offset: 9
     assert sorted(r.offset for r in select_from_start(records, "g", offsets).collect()) == \
         list(range(9, len(CASES)))
+
+
+def test_repeated_names_in_an_object_are_malformed(spark):
+    from lookback import schemas
+    from lookback.operators import cdc
+    value = b'{"payload":{"op":"c","after":{"src_acct":"1","src_acct":"2"}}}'
+    record = spark.createDataFrame([(value,)], "value binary")
+    assert cdc.parse_records(record, schemas.TRANSACTION_ENVELOPE).first().status == cdc.MALFORMED
