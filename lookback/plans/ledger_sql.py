@@ -43,3 +43,22 @@ SELECT seq, src_acct, n_day, amount_day, since_last_ms, usual_amount,
        CASE WHEN dest_acct IS NOT NULL AND src_acct IS NOT NULL THEN is_new END AS new_receiver
 FROM once LEFT JOIN signal USING (seq)
 """
+
+# The trail of account 000440017 with 24 hours between receiving and passing on.
+MONEY_TRAIL = f"""
+WITH RECURSIVE enriched AS ({ENRICHED_TRANSACTIONS}),
+once AS ({_FIRST_DELIVERIES}),
+transfer AS (
+    SELECT seq, src_acct, dest_acct, trx_timestamp FROM once
+    WHERE src_acct IS NOT NULL AND dest_acct IS NOT NULL AND trx_timestamp IS NOT NULL AND amount > 0),
+trail(seq, dest_acct, trx_timestamp, step) USING KEY (seq) AS (
+    SELECT seq, dest_acct, trx_timestamp, 1 FROM transfer WHERE src_acct = '000440017'
+    UNION
+    SELECT t.seq, t.dest_acct, t.trx_timestamp, min(r.step) + 1
+    FROM trail r JOIN transfer t ON t.src_acct = r.dest_acct AND t.trx_timestamp > r.trx_timestamp
+         AND t.trx_timestamp <= r.trx_timestamp + INTERVAL 24 HOURS
+    WHERE t.seq NOT IN (SELECT seq FROM recurring.trail)
+    GROUP BY ALL)
+SELECT seq, src_acct, enriched.dest_acct, amount, enriched.trx_timestamp, cif, src_name, dest_name, step
+FROM enriched JOIN trail USING (seq)
+"""

@@ -2,17 +2,21 @@
 
 import json
 import os
+import random
 
 import pytest
 
+from lookback.operators import trail
 from lookback.plans import ledger, ledger_sql, topic_jobs
+from lookback.session import work_dir
 from lookback.sources.tables import customer_records
 from tests.oracle import assert_matches_sql, duck_connection
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job, sql", [(ledger.account_statements, ledger_sql.ACCOUNT_STATEMENTS),
-                                      (ledger.transaction_risk_signals, ledger_sql.TRANSACTION_RISK_SIGNALS)])
+                                      (ledger.transaction_risk_signals, ledger_sql.TRANSACTION_RISK_SIGNALS),
+                                      (ledger.money_trail, ledger_sql.MONEY_TRAIL)])
 def test_job_matches_its_sql(spark, data_root, folder, job, sql):
     base = os.path.join(data_root, folder)
     assert_matches_sql(job(spark, base), duck_connection(base), sql)
@@ -50,3 +54,23 @@ def test_current_table_names_the_current_holders(spark, data_root, folder):
             for r in topic_jobs.transaction_table_mirror(spark, base).collect()]
     found = [tuple(r) for r in ledger.current_enriched_table(spark, base).collect()]
     assert sorted(found, key=repr) == sorted(want, key=repr) and any(r[-1] for r in found)
+
+
+@pytest.mark.parametrize("hold_ms", [1, 7, 50])
+def test_trail_equals_a_search_transfer_by_transfer(spark, hold_ms):
+    """Made-up transfers at times around zero, many of them equal or exactly ``hold_ms`` apart."""
+    draw = random.Random(hold_ms)
+    rows = [(i, draw.choice("abcdefgh"), draw.choice("abcdefgh"), draw.randrange(-60, 60)) for i in range(150)]
+    steps = {seq: 1 for seq, sender, _, _ in rows if sender == "a"}
+    step, grown = 1, True
+    while grown:
+        last = [r for r in rows if steps.get(r[0]) == step]
+        grown = {seq for seq, sender, _, at in rows if seq not in steps
+                 and any(r[2] == sender and 0 < at - r[3] <= hold_ms for r in last)}
+        step += 1
+        steps.update(dict.fromkeys(grown, step))
+    transfers = spark.createDataFrame(rows, "seq long, src_acct string, dest_acct string, ms long").selectExpr(
+        "seq", "src_acct", "dest_acct", "timestamp_millis(ms) AS trx_timestamp")
+    found = trail.follow(transfers, "a", hold_ms, work_dir(spark, "test-trail")).collect()
+    assert len(found) == len(steps) and dict(map(tuple, found)) == steps
+    assert trail.follow(transfers, "nobody", hold_ms, work_dir(spark, "test-trail")).count() == 0
