@@ -45,16 +45,19 @@ class Shard:
     symbols: np.ndarray
 
 
-def _replace_pairs(symbols: np.ndarray, new: int, least: int, room: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Replace pairs that occur ``least`` times by up to ``room`` symbols from ``new`` on."""
-    none = np.empty(0, np.int64)
-    if len(symbols) < 2:
-        return symbols, none, none
-    pairs = symbols[:-1] << 32 | symbols[1:]
+def _replace_pairs(symbols: np.ndarray, live: np.ndarray, new: int, least: int, room: int) -> tuple[np.ndarray, ...]:
+    """Replace pairs that occur ``least`` times by up to ``room`` symbols from ``new`` on.
+
+    ``live`` marks where pairs begin that may be so frequent.  Replacing makes other pairs
+    rarer and creates only pairs with a new symbol, so the next round need count no more than
+    those and the frequent ones that are left.  Returns the symbols, the new marks, and the
+    left and right parts of the pairs replaced."""
+    place = np.flatnonzero(live[:-1])
+    pairs = symbols[place] << 32 | symbols[place + 1]
     code, unique = pd.factorize(pairs)
+    joined = np.diff(place, prepend=-2) == 1
     # In a run of one symbol, only the first, third, ... pair can be replaced.
-    place = np.arange(len(pairs))
-    opens = np.concatenate([[True], pairs[1:] != pairs[:-1]])
+    opens = ~joined | (np.diff(pairs, prepend=-1) != 0)
     free = (place - np.maximum.accumulate(np.where(opens, place, 0))) % 2 == 0
     count = np.bincount(code[free], minlength=len(unique))
     often = np.flatnonzero(count >= least)
@@ -62,19 +65,26 @@ def _replace_pairs(symbols: np.ndarray, new: int, least: int, room: int) -> tupl
     rank = np.full(len(unique), len(often))
     rank[often] = np.arange(len(often))
     # Of overlapping pairs, the more frequent one is replaced, so the first always pays.
-    here = np.concatenate([[len(often)], np.where(free, rank[code], len(often)), [len(often)]])
-    at = np.flatnonzero((here[1:-1] < here[:-2]) & (here[1:-1] < here[2:]))
-    chosen = here[at + 1]
+    here = np.where(free, rank[code], len(often))
+    before = np.where(joined, np.roll(here, 1), len(often))
+    behind = np.where(np.roll(joined, -1), np.roll(here, -1), len(often))
+    at = np.flatnonzero((here < before) & (here < behind))
+    chosen = here[at]
     paid = np.flatnonzero(np.bincount(chosen, minlength=len(often)) >= least)[:room]
     rule = np.full(len(often), -1)
     rule[paid] = np.arange(len(paid))
-    at, chosen = at[rule[chosen] >= 0], rule[chosen[rule[chosen] >= 0]]
-    out = symbols.copy()
+    at, chosen = place[at[rule[chosen] >= 0]], rule[chosen[rule[chosen] >= 0]]
+    out, still = symbols.copy(), np.zeros(len(symbols), bool)
     out[at] = new + chosen
+    still[place[count[code] >= least]] = True
     keep = np.ones(len(symbols), bool)
     keep[at + 1] = False
+    out, still = out[keep], still[keep]
+    moved = at - np.arange(len(at))
+    still[moved] = True
+    still[np.maximum(moved - 1, 0)] = True
     made = unique[often[paid]]
-    return out[keep], made >> 32, made & 0xFFFFFFFF
+    return out, still, made >> 32, made & 0xFFFFFFFF
 
 
 def compress(doc_ids: np.ndarray, documents: list[np.ndarray]) -> bytes:
@@ -89,9 +99,10 @@ def compress(doc_ids: np.ndarray, documents: list[np.ndarray]) -> bytes:
     least = RULE_BYTES // (2 if short else 4) + 1
     # Frequent pairs come first, as rarer ones that overlap them would break them up.
     for often in (16 * least, 4 * least, 2 * least, least):
+        live = np.ones(len(symbols), bool)
         while True:
             new = base + len(left)
-            symbols, a, b = _replace_pairs(symbols, new, often, (1 << 16 if short else 1 << 32) - new)
+            symbols, live, a, b = _replace_pairs(symbols, live, new, often, (1 << 16 if short else 1 << 32) - new)
             if not len(a):
                 break
             left, right = np.concatenate([left, a]), np.concatenate([right, b])
