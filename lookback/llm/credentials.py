@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from lookback.llm.storage import read, stored
+from lookback.llm.storage import own_prefix, read, stored
 
 _TO_VALUE = r"""["']?\x20*[:=]\x20*["']?"""
 ASSIGN = rf"(?i:password|passwd|secret|token|api_?key){_TO_VALUE}([A-Za-z0-9+/_.=-]+)"
@@ -33,8 +33,8 @@ WEAK = rf"(?:{ADDRESS}|{LOGIN}|{BARE_KEY})"
 KINDS = ("assign", "access", "hex", "login", "key", "address")
 BASE_KINDS = KINDS[:3]
 SECRET_KINDS = ("assign", "hex", "key")
-# Scopes are twice this long and start every so many characters.
-SCOPE_STEP = 256
+# Characters between the starts of two parts that belong together, at most.
+SCOPE = 512
 
 
 def _pieces(text: Column, pattern: str) -> Column:
@@ -64,9 +64,9 @@ def _matches(text: Column) -> Column:
         found(3, WEAK, weak_kind))
 
 
-def _key(doc_id: str, text: str) -> list[Column]:
+def _key(doc_id: str, text: str, prefix: str = "_") -> list[Column]:
     """Two hashes that tell rows apart, also rows that share an id or have none."""
-    return [F.xxhash64(doc_id, text).alias("_k1"), F.xxhash64(text, doc_id, F.lit(1)).alias("_k2")]
+    return [F.xxhash64(doc_id, text).alias(f"{prefix}k1"), F.xxhash64(text, doc_id, F.lit(1)).alias(f"{prefix}k2")]
 
 
 def find_parts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -82,14 +82,10 @@ def find_parts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
 
 def link_parts(parts: DataFrame) -> DataFrame:
     """``parts`` without the weak ones that no complementary part accompanies."""
-    first = F.floor(F.col("start") / SCOPE_STEP)
-    scopes = parts.withColumn("scope", F.explode(F.array(first - 1, first)))
-    together = W.partitionBy("_k1", "_k2", "scope")
+    scope = W.partitionBy("_k1", "_k2").orderBy("start").rangeBetween(-SCOPE, SCOPE)
     secret = F.col("kind").isin(*SECRET_KINDS)
-    linked = F.when(secret, F.max(~secret).over(together)).otherwise(F.max(secret).over(together))
-    return (scopes.withColumn("linked", linked)
-            .where(F.col("linked") | F.col("kind").isin(*BASE_KINDS))
-            .groupBy("_k1", "_k2", "kind", "start", "end").agg(F.max("linked").alias("linked")))
+    linked = F.when(secret, F.max(~secret).over(scope)).otherwise(F.max(secret).over(scope))
+    return parts.withColumn("linked", linked).where(F.col("linked") | F.col("kind").isin(*BASE_KINDS))
 
 
 def _listed(spans: Column) -> Column:
@@ -104,11 +100,13 @@ def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFra
     an input column named ``secrets`` is replaced."""
     parts = link_parts(find_parts(docs, doc_id, text))
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
-    spans = stored(parts.groupBy("_k1", "_k2").agg(F.sort_array(F.collect_list(F.struct(
-        "start", order.alias("order"), "kind", "end", "linked"))).alias("_found")), "secrets")
-    none = F.array().cast(spans.schema["_found"].dataType)
-    joined = docs.select("*", *_key(doc_id, text)).join(spans, ["_k1", "_k2"], "left")
-    return joined.withColumn("secrets", F.coalesce("_found", none)).drop("_k1", "_k2", "_found")
+    own = own_prefix(docs.columns)
+    key, found = [f"{own}k1", f"{own}k2"], f"{own}found"
+    spans = stored(parts.groupBy(F.col("_k1").alias(key[0]), F.col("_k2").alias(key[1])).agg(F.sort_array(F.collect_list(F.struct(
+        "start", order.alias("order"), "kind", "end", "linked"))).alias(found)), "secrets")
+    none = F.array().cast(spans.schema[found].dataType)
+    joined = docs.select("*", *_key(doc_id, text, own)).join(spans, key, "left")
+    return joined.withColumn("secrets", F.coalesce(found, none)).drop(*key, found)
 
 
 def redact(scanned: DataFrame, text: str = "text") -> DataFrame:

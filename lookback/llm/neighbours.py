@@ -146,8 +146,6 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFr
     points = stored(usable.withColumn("nth", F.row_number().over(copies)).where(F.col("nth") <= k + 1)
                     .select("vec_id", "embedding", F.size("embedding").alias("size")), "vectors")
     sizes = {r["size"]: r["n"] for r in points.groupBy("size").agg(F.count("*").alias("n")).collect()}
-    n_queries = queries.count()
-    chunks = max(1, math.ceil(n_queries / CELL_QUERIES))
     share = min(1.0, 1.2 * SAMPLE_VECTORS / max(1, sum(sizes.values())))
     drawn = points.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < int(share * (1 << 20))).limit(SAMPLE_VECTORS).toPandas()
     trees = {}
@@ -168,12 +166,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFr
     spread = {size: split for size, (_, split) in trees.items()}
     split = F.coalesce(F.create_map(*[F.lit(x) for kv in spread.items() for x in kv])[F.col("size")], F.lit(1)) if spread else F.lit(1)
     indexed = (points.select("vec_id", "embedding").mapInPandas(home, "vec_id long, embedding array<float>, size int, cell long")
-               .withColumn("part", F.pmod(F.xxhash64("vec_id"), split))
-               .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))))
+               .withColumn("part", F.pmod(F.xxhash64("vec_id"), split)))
     key = ["size", "cell", "part", "chunk"]
 
     def visit(asked: DataFrame) -> DataFrame:
-        """Search the cells that ``asked`` names for each query."""
+        """Search the cells that ``asked``, a stored table, names for each query.  Only cells
+        with many queries are copied, once for every ``CELL_QUERIES`` of them."""
         def answer(cell: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
             rows = []
             if len(cell) and len(wanted):
@@ -181,12 +179,17 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFr
                               wanted["query_id"].to_numpy(), wanted["bound"].to_numpy(), k)
             return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])
 
-        everywhere = (asked.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), split.cast("long") - 1)))
-                      .withColumn("chunk", F.pmod(F.xxhash64("query_id"), F.lit(chunks)).cast("int")))
-        return (indexed.groupBy(*key).cogroup(everywhere.groupBy(*key))
+        # One row per cell: at most MOST_CELLS for each vector length.
+        chunks = F.broadcast(asked.groupBy("size", "cell").agg(F.ceil(F.count("*") / CELL_QUERIES).alias("chunks")))
+        everywhere = (asked.join(chunks, ["size", "cell"])
+                      .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), split.cast("long") - 1)))
+                      .withColumn("chunk", F.pmod(F.xxhash64("query_id"), "chunks")).drop("chunks"))
+        searched = (indexed.join(chunks, ["size", "cell"])
+                    .withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))).drop("chunks"))
+        return (searched.groupBy(*key).cogroup(everywhere.groupBy(*key))
                 .applyInPandas(answer, "query_id long, vec_id long, score double"))
 
-    at_home = queries.mapInPandas(home, "query_id long, embedding array<float>, size int, cell long")
+    at_home = stored(queries.mapInPandas(home, "query_id long, embedding array<float>, size int, cell long"), "near-queries")
     first = stored(visit(at_home.withColumn("bound", F.lit(float("inf")))), "near-home")
     reached = first.groupBy("query_id").agg(F.max("score").alias("bound"), F.count("*").alias("n"))
 
@@ -203,8 +206,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFr
     # Several parts of a cell may give more than k rows; their k-th distance is a bound too.
     bounded = at_home.join(reached, "query_id", "left").withColumn(
         "bound", F.when(F.col("n") >= k, F.col("bound")).otherwise(float("inf"))).drop("n")
-    further = visit(bounded.mapInPandas(
-        elsewhere, "query_id long, embedding array<float>, size int, cell long, bound double"))
+    further = visit(stored(bounded.mapInPandas(
+        elsewhere, "query_id long, embedding array<float>, size int, cell long, bound double"), "near-cells"))
     ranked = W.partitionBy("query_id").orderBy("score", "vec_id")
     return (first.union(further).withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

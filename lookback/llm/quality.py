@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lookback.llm.storage import read, stored
+from lookback.llm.storage import own_prefix, read, stored
 
 SEPARATORS = r"[\x20\x09-\x0D]+"
 WINDOW_WORDS = 8
@@ -57,29 +57,31 @@ def _repeated_words(words: Column, windows: Column, ordered: Column) -> Column:
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add a struct ``measures`` of counts over each whole text (null reads as empty)."""
-    df = docs.withColumn("_text", F.coalesce(F.col(text), F.lit("")))
-    df = df.withColumn("_words", F.array_remove(F.split("_text", SEPARATORS), ""))
-    df = df.withColumn("_lines", F.filter(F.split("_text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")))
+    own = own_prefix(docs.columns)
+    whole, words, lines, windows, ordered = (f"{own}{x}" for x in ("text", "words", "lines", "windows", "ordered"))
+    df = docs.withColumn(whole, F.coalesce(F.col(text), F.lit("")))
+    df = df.withColumn(words, F.array_remove(F.split(whole, SEPARATORS), ""))
+    df = df.withColumn(lines, F.filter(F.split(whole, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")))
     # The word array is read twice below, which keeps the optimizer from moving the
     # split into the loop over windows.
-    hashes = F.transform(F.sequence(F.lit(1), F.size("_words") - (WINDOW_WORDS - 1)),
-                         lambda i: F.xxhash64(F.slice("_words", i, WINDOW_WORDS)))
-    df = df.withColumn("_windows", F.when(F.size("_words") >= WINDOW_WORDS, hashes)
+    hashes = F.transform(F.sequence(F.lit(1), F.size(words) - (WINDOW_WORDS - 1)),
+                         lambda i: F.xxhash64(F.slice(words, i, WINDOW_WORDS)))
+    df = df.withColumn(windows, F.when(F.size(words) >= WINDOW_WORDS, hashes)
                        .otherwise(F.array().cast("array<bigint>")))
-    ordered = F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("hash"), i.alias("place"))))
-    df = df.withColumn("_ordered", F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"), ordered))
-    repeated = F.coalesce(_repeated_words(F.col("_words"), F.col("_windows"), F.col("_ordered")), F.lit(0))
+    in_order = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("place"))))
+    df = df.withColumn(ordered, F.when(F.size(F.array_distinct(windows)) < F.size(windows), in_order))
+    repeated = F.coalesce(_repeated_words(F.col(words), F.col(windows), F.col(ordered)), F.lit(0))
     measures = F.struct(
-        F.size("_words").cast("long").alias("n_words"),
-        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
-        F.regexp_count("_text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
+        F.size(words).cast("long").alias("n_words"),
+        F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+        F.regexp_count(whole, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
+        (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         repeated.cast("long").alias("n_repeat_words"),
-        F.size("_lines").cast("long").alias("n_lines"),
-        F.regexp_count("_text", F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
-        F.regexp_count("_text", F.lit(r"!")).cast("long").alias("n_exclamations"),
-        F.regexp_count("_text", F.lit(r"[.?!;:。]")).cast("long").alias("n_stops"))
-    return df.withColumn("measures", measures).drop("_text", "_words", "_lines", "_windows", "_ordered")
+        F.size(lines).cast("long").alias("n_lines"),
+        F.regexp_count(whole, F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
+        F.regexp_count(whole, F.lit(r"!")).cast("long").alias("n_exclamations"),
+        F.regexp_count(whole, F.lit(r"[.?!;:。]")).cast("long").alias("n_stops"))
+    return df.withColumn("measures", measures).drop(whole, words, lines, windows, ordered)
 
 
 def votes(m: Column) -> list[Column]:
@@ -154,16 +156,17 @@ def judge(docs: DataFrame, text: str = "text", carry: list[str] | None = None) -
     written once to the shared folder, as the estimation and the verdict both read them.
     """
     carry = [c for c in (carry or docs.columns) if c not in ("measures", "quality", "base_failed", "kept")]
+    ballot = f"{own_prefix(carry)}votes"
     measured = measure(docs, text).select(*carry, "measures")
-    measured = stored(measured.withColumn("_votes", F.array(*votes(F.col("measures")))), "quality")
-    patterns = measured.groupBy(F.col("_votes").alias("votes")).agg(F.count("*").alias("n"))
+    measured = stored(measured.withColumn(ballot, F.array(*votes(F.col("measures")))), "quality")
+    patterns = measured.groupBy(F.col(ballot).alias("votes")).agg(F.count("*").alias("n"))
     model = estimate(stored(patterns.coalesce(1), "votes"))
     m = F.col("measures")
     failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])
-    return (measured.withColumn("quality", posterior(F.col("_votes"), model))
+    return (measured.withColumn("quality", posterior(F.col(ballot), model))
             .withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= KEEP_FROM))
-            .drop("_votes"))
+            .drop(ballot))
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
