@@ -19,8 +19,12 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents whose text fits one of the languages learned from the labelled ones."""
-    found = languages.identify(docs, languages.learn(docs), carry=docs.columns)
+    """Documents whose text fits one of the languages learned from the labelled ones; all
+    documents, if none is labelled."""
+    identifier = languages.learn(docs)
+    if not identifier.languages:
+        return docs
+    found = languages.identify(docs, identifier, carry=docs.columns)
     return found.where("accepted").select(docs.columns)
 
 
