@@ -136,16 +136,24 @@ def open_shard(data: bytes) -> Shard:
 
 
 def _expand(shard: Shard, symbols: np.ndarray) -> np.ndarray:
-    while len(big := np.flatnonzero(symbols >= shard.base)):
-        width = np.ones(len(symbols), np.int64)
-        width[big] = 2
-        place = np.cumsum(width) - width
-        out = np.empty(int(width.sum()), np.int64)
-        out[place] = symbols
-        rule = symbols[big] - shard.base
-        out[place[big]], out[place[big] + 1] = shard.left[rule], shard.right[rule]
-        symbols = out
-    return symbols
+    """The ids that ``symbols`` stand for.  The lengths of rules tell where each part belongs,
+    so a round handles only the symbols that are not ids yet."""
+    def sizes(part: np.ndarray) -> np.ndarray:
+        rules, out = part >= shard.base, np.ones(len(part), np.int64)
+        out[rules] = shard.sizes[part[rules] - shard.base]
+        return out
+
+    ends = np.cumsum(sizes(symbols))
+    out = np.empty(int(ends[-1]) if len(ends) else 0, np.int64)
+    place = np.concatenate([[0], ends[:-1]]).astype(np.int64)[:len(symbols)]
+    while len(symbols):
+        rules = symbols >= shard.base
+        out[place[~rules]] = symbols[~rules]
+        place, rule = place[rules], symbols[rules] - shard.base
+        left = shard.left[rule]
+        place = np.concatenate([place, place + sizes(left)])
+        symbols = np.concatenate([left, shard.right[rule]])
+    return out
 
 
 def documents(shard: Shard) -> Iterator[tuple[int, np.ndarray]]:
