@@ -49,12 +49,12 @@ class TextEncoder:
     ``space`` is how its vocabulary writes a space, ``whole`` a pattern (RE2) of texts
     that must be encoded as one string, and ``own_prefix`` says that the tokenizer
     itself puts a space before a text.  ``check`` gets every string that the tokenizer
-    encodes, new parts joined, with its ids.  A text that holds a special token of the
+    encodes, new parts joined, with its ids, and returns the ids to use.  A text that holds a special token of the
     tokenizer is encoded as one string, as the tokenizer itself would treat it.
     """
 
     def __init__(self, tokenizer: Tokenizer, space: str = "Ġ", whole: str = WHITE_SPACE_RUNS,
-                 own_prefix: bool = False, check: Callable[[str, np.ndarray], None] | None = None):
+                 own_prefix: bool = False, check: Callable[[str, np.ndarray], np.ndarray] | None = None):
         if not tokenizer.encode_special_tokens:
             special = [re.escape(x.content) for x in tokenizer.get_added_tokens_decoder().values()]
             whole = "|".join([whole, *special])
@@ -75,10 +75,7 @@ class TextEncoder:
     def _whole(self, texts: list[str]) -> list[np.ndarray]:
         found = [np.array(x.ids, np.uint32)
                  for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        if self.check:
-            for text, ids in zip(texts, found):
-                self.check(text, ids)
-        return found
+        return [self.check(text, ids) for text, ids in zip(texts, found)] if self.check else found
 
     def _learn(self, keys: np.ndarray, parts: list[str], first: list[bool]) -> None:
         """Encode new parts.  Those after a space are encoded joined, many at a time;
