@@ -34,8 +34,8 @@ _BSD_NAMES = ("Neither the name of the copyright holder nor the names of its con
               "products} derived from this software without specific prior written permission.")
 
 
-def _gnu(name: str, version: str, subject: str = "program") -> list[str]:
-    """The usual wordings for a license of the GNU family."""
+def _gnu(name: str, version: str, date: str, subject: str = "program") -> list[str]:
+    """The usual wordings for a license of the GNU family, and the head of its full text."""
     start = (f"This {subject} is free software: you can redistribute it and/or modify it under the terms of the "
              f"{{GNU {name}}} ")
     return [
@@ -44,6 +44,7 @@ def _gnu(name: str, version: str, subject: str = "program") -> list[str]:
         "your option) any later version.",
         start + f"as published by the Free Software Foundation, {{version {version}}} of the License.",
         start + f"{{version {version}}} as published by the Free Software Foundation.",
+        f"{{GNU {name}}} {{Version {version}, {date}}}",
     ]
 
 
@@ -53,11 +54,12 @@ def _gnu(name: str, version: str, subject: str = "program") -> list[str]:
 NOTICES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
+        "{Apache License Version 2.0}, January 2004",
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
         "Unless required by applicable law or agreed to in writing, software distributed under the License is "
         "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
     ],
-    "AGPL-3.0": _gnu("Affero General Public License", "3"),
+    "AGPL-3.0": _gnu("Affero General Public License", "3", "19 November 2007"),
     "BSD": [_BSD_START],
     "BSD-2-Clause": [_BSD_CONDITIONS, "Licensed under the BSD {2-Clause} License"],
     "BSD-3-Clause": [_BSD_CONDITIONS + "3. " + _BSD_NAMES, "Licensed under the BSD {3-Clause} License"],
@@ -65,6 +67,16 @@ NOTICES = {
         _BSD_CONDITIONS + "3. All {advertising materials mentioning features} or use of this software must display the "
         "following acknowledgement: This product includes software developed by the organization. 4. " + _BSD_NAMES,
     ],
+    "BSL-1.0": [
+        "Permission is hereby granted, free of charge, to any person {or organization} obtaining a copy of the software "
+        "and accompanying documentation covered by this license",
+        "Distributed under the Boost Software License, Version 1.0.",
+    ],
+    "CC0-1.0": [
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
+        "this work",
+        "Licensed under {CC0 1.0} Universal",
+    ],
     "CC-BY-4.0": [
         "Licensed under CC BY 4.0",
         "This work is licensed under a Creative Commons Attribution 4.0 International License",
@@ -77,15 +89,15 @@ NOTICES = {
         "Licensed under CC BY-SA 4.0",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
     ],
-    "GPL-2.0": _gnu("General Public License", "2"),
-    "GPL-3.0": _gnu("General Public License", "3"),
+    "GPL-2.0": _gnu("General Public License", "2", "June 1991"),
+    "GPL-3.0": _gnu("General Public License", "3", "29 June 2007"),
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
-    "LGPL-2.0": _gnu("Library General Public License", "2", "library"),
-    "LGPL-2.1": _gnu("Lesser General Public License", "2.1", "library"),
-    "LGPL-3.0": _gnu("Lesser General Public License", "3", "library"),
+    "LGPL-2.0": _gnu("Library General Public License", "2", "June 1991", "library"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1", "February 1999", "library"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3", "29 June 2007", "library"),
     "MIT": [
         "Released under the MIT License",
         "Licensed under the MIT License",
@@ -94,8 +106,24 @@ NOTICES = {
     ],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "{Mozilla Public License Version 2.0}",
+    ],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain.",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code "
+        "form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
+    ],
+    "Zlib": [
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+        "liable for any damages arising from the use of this software.",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+        "alter it and redistribute it freely, subject to the following restrictions",
     ],
 }
+# Tags in source files.  Names of one word make them too short to be found as shingles.
+for _name, _wordings in NOTICES.items():
+    if "-" in _name:
+        _wordings.append(f"SPDX-License-Identifier: {{{_name}}}")
 
 
 def _shortest(at: list[int], values: list[int], n: int) -> tuple[int, int]:
