@@ -74,3 +74,12 @@ def test_trail_equals_a_search_transfer_by_transfer(spark, hold_ms):
     found = trail.follow(transfers, "a", hold_ms, work_dir(spark, "test-trail")).collect()
     assert len(found) == len(steps) and dict(map(tuple, found)) == steps
     assert trail.follow(transfers, "nobody", hold_ms, work_dir(spark, "test-trail")).count() == 0
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_statements_look_customers_up_once(spark, data_root):
+    plan = _plan(ledger.account_statements(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("AS _carry#") == 1
