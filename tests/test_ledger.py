@@ -83,3 +83,9 @@ def _plan(df):
 def test_statements_look_customers_up_once(spark, data_root):
     plan = _plan(ledger.account_statements(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("AS _carry#") == 1
+
+
+def test_risk_signals_look_back_once_per_transaction(spark, data_root):
+    """Values just before a transaction come from its own sums, so no row is multiplied."""
+    plan = _plan(ledger.transaction_risk_signals(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("AS _carry#") == 1 and "Generate" not in plan
