@@ -124,7 +124,8 @@ class PieceModel:
 class PieceCodec:
     """Encodes and decodes texts like the SentencePiece model in ``path``.  All new words,
     and all texts encoded as one string, are compared with the sentencepiece library.
-    A difference raises an error if ``strict``; otherwise that library's ids are used."""
+    A difference raises an error if ``strict``; otherwise that library's ids are used, and
+    :meth:`encode_checked` tells which texts are concerned."""
 
     def __init__(self, path: str, strict: bool = True):
         from sentencepiece import SentencePieceProcessor
@@ -137,7 +138,11 @@ class PieceCodec:
         tokenizer.encode_special_tokens = True
         self.encoder = TextEncoder(tokenizer, MARK, whole, own_prefix=True, check=self._compare)
         self.other = SentencePieceProcessor(model_file=path)
-        self.strict = strict
+        self.strict, self.by_words = strict, plain
+        # Where the libraries differ, ids are raised by the size of the vocabulary, so that
+        # the encoder keeps the difference with the word.
+        self.raised = len(self.encoder.opens)
+        self.encoder.opens = np.tile(self.encoder.opens, 2)
         self.drops_first_space = model.leading_space or model.single_spaces
         texts = [bytes([int(p[3:5], 16)]) if k == BYTE else b"" if k == CONTROL else
                  UNKNOWN_TEXT.encode() if k == UNKNOWN else p.replace(MARK, " ").encode()
@@ -146,14 +151,32 @@ class PieceCodec:
         self.start = np.cumsum(self.size) - self.size
         self.bytes = np.frombuffer(b"".join(texts), np.uint8)
 
+    def _own_ids(self, text: str) -> np.ndarray:
+        return np.array(self.encoder.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
     def _compare(self, text: str, ids: np.ndarray) -> np.ndarray:
         expected = self.other.encode(text)
-        if self.strict and (ids.tolist() != expected or self.decode(ids) != self.other.decode(expected)):
+        if ids.tolist() == expected and self.decode(ids) == self.other.decode(expected):
+            return ids
+        if self.strict:
             raise ValueError(f"encoding differs from sentencepiece for a text that begins {text[:40]!r}")
-        return np.array(expected, np.uint32)
+        words = text.split(" ")
+        if self.by_words and len(words) > 1 and all(words) and MARK not in text:
+            # New words come joined, and most of them are the same in both libraries.
+            return np.concatenate([self._compare(word, self._own_ids(word)) for word in words])
+        return np.array(expected, np.uint32) + np.uint32(self.raised)
+
+    def encode_checked(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, bool]]:
+        """The ids of each text, and whether both libraries give the same."""
+        for text, ids in zip(texts, self.encoder.encode(texts)):
+            differs = ids >= self.raised
+            if differs.any():
+                yield np.where(differs, ids - np.uint32(self.raised), ids), False
+            else:
+                yield ids, len(ids) > 0 or not len(self._own_ids(text.as_py() or ""))
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        return self.encoder.encode(texts)
+        return (ids for ids, _ in self.encode_checked(texts))
 
     def decode(self, ids: np.ndarray) -> str:
         data = self.bytes[ragged(self.start[ids], self.size[ids])].tobytes()
@@ -167,28 +190,30 @@ def piece_codec(path: str) -> PieceCodec:
 
 
 def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
-    """``doc_id``, ``ids``, ``n_tokens`` and ``restored`` (whether decoding gives the text
-    back) for every row of ``docs``.  Null and empty texts have no ids and are restored.
-    Texts that the model's normaliser changes are not.  Where the tokenizers library would
-    give other ids than the sentencepiece library, the latter's count."""
+    """``doc_id``, ``ids``, ``n_tokens``, ``restored`` (whether decoding gives the text
+    back) and ``agreed`` for every row of ``docs``.  Null and empty texts have no ids and are
+    restored.  Texts that the model's normaliser changes are not.  Where the tokenizers library
+    gives other ids than the sentencepiece library, the latter's count and ``agreed`` is false."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = piece_codec(model_path)
         for batch in batches:
-            texts, found, good, first = batch.column(1), [], [], 0
-            for i, ids in enumerate(codec.encode(texts)):
+            texts, found, good, agreed, first = batch.column(1), [], [], [], 0
+            for i, (ids, same) in enumerate(codec.encode_checked(texts)):
                 found.append(ids.view(np.int32) if ids.dtype == np.uint32 else ids.astype(np.int32))
                 good.append(codec.decode(ids) == (texts[i].as_py() or ""))
+                agreed.append(same)
                 if len(found) == 512 or i + 1 == len(texts):
                     offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).slice(first, len(found)),
                          pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found))),
-                         pa.array(np.diff(offsets)), pa.array(good)], names=["doc_id", "ids", "n_tokens", "restored"])
-                    found, good, first = [], [], i + 1
+                         pa.array(np.diff(offsets)), pa.array(good), pa.array(agreed)],
+                        names=["doc_id", "ids", "n_tokens", "restored", "agreed"])
+                    found, good, agreed, first = [], [], [], i + 1
 
     return docs.select("doc_id", "text").mapInArrow(
-        encode, "doc_id long, ids array<int>, n_tokens int, restored boolean")
+        encode, "doc_id long, ids array<int>, n_tokens int, restored boolean, agreed boolean")
 
 
 def document_pieces(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:

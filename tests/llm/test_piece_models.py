@@ -10,6 +10,7 @@ import pytest
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from lookback.llm import pieces
+from lookback.llm.tokens import default_tokenizer_path
 
 WORDS = "the quick brown fox herons watch river and nobody says word evening bell rings twice"
 TEXTS = ["the quick brown fox", "  the   river \t and\nthe bell  ", "ﬁne ① ＡＢＣ héron", "", None, " ", "zebra 𝒳 ⁂⁂ end",
@@ -71,3 +72,28 @@ def test_usual_models_agree_with_sentencepiece(spark, tmp_path, algorithm, by_by
     for i, text in enumerate(TEXTS + RESERVED):
         assert list(rows[i].ids) == other.encode(text or ""), text
     assert rows[0].restored and not rows[1].restored
+
+
+class _OtherLibrary:
+    """The sentencepiece library, made to differ from the tokenizers library for one word."""
+
+    def __init__(self, processor):
+        self.processor, self.decode = processor, processor.decode
+
+    def encode(self, text):
+        return self.processor.encode(text.replace("herons", "heron"))
+
+
+def test_texts_that_the_libraries_encode_differently_are_told_apart():
+    codec = pieces.PieceCodec(default_tokenizer_path(pieces.PIECE_BPE), strict=False)
+    codec.other = other = _OtherLibrary(codec.other)
+    texts = ["the herons watch", "the river watch", None, "  herons ", "", "river herons", "watch  river"]
+    for _ in range(2):  # New words first, then known ones.
+        found = list(codec.encode_checked(pa.array(texts)))
+        assert [ids.tolist() for ids, _ in found] == [other.encode(text or "") for text in texts]
+        assert [same for _, same in found] == ["herons" not in (text or "") for text in texts]
+
+
+def test_every_row_says_whether_the_libraries_agree(spark):
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    assert all(r.agreed for r in pieces.encode_texts(docs, default_tokenizer_path(pieces.PIECE_BPE)).collect())
