@@ -9,6 +9,9 @@ window with one small row per pair, however busy the account is.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,26 +36,45 @@ def _reached(trail: DataFrame, step: int, hold_us: int) -> DataFrame:
     ).where((F.col("after") < F.col("old_after")) | (F.col("until") > F.col("old_until")))
 
 
-def follow(transfers: DataFrame, start_acct: str, hold_ms: int, folder: str) -> DataFrame:
+def follow(transfers: DataFrame, start_acct: str, hold_ms: int, folder: str, keep: Sequence[str] = ()) -> DataFrame:
     """``seq`` and ``step`` of every transfer on the trail of ``start_acct``: those it sent
     (step 1), and those whose sender received one on the trail before, at most ``hold_ms``
-    earlier (one more than the least such step).
+    earlier (one more than the least such step).  ``keep`` names columns to return besides.
 
-    ``transfers`` (``seq``, ``src_acct``, ``dest_acct``, ``trx_timestamp``, none null) is read
-    once per step, so pass a stored table.  Each step is written under ``folder``; the trail
-    ends with the first step that finds nothing.
+    ``transfers`` (``seq``, ``src_acct``, ``dest_acct``, ``trx_timestamp``, none null) are
+    stored under ``folder`` in buckets of account and window, so they are shuffled once and
+    not with every step.  Each step is written there too; the trail ends with the first step
+    that finds nothing.
     """
     spark, hold_us = transfers.sparkSession, 1000 * hold_ms
     at = F.unix_micros("trx_timestamp")
-    timed = transfers.select("seq", "src_acct", "dest_acct", at.alias("at"),
-                             (at - F.pmod(at, F.lit(hold_us))).alias("window"))
+    columns = list(dict.fromkeys(["seq", "src_acct", "dest_acct", *keep]))
+    timed = transfers.select(*columns, at.alias("at"), (at - F.pmod(at, F.lit(hold_us))).alias("window"))
+    partitions, table = "spark.sql.shuffle.partitions", f"transfers_{uuid.uuid4().hex}"
+    before = spark.conf.get(partitions)
+    buckets = min(int(before), 8 * spark.sparkContext.defaultParallelism)
+    # Spark shuffles stored buckets again if they are fewer than its shuffle partitions.
+    spark.conf.set(partitions, str(buckets))
+    try:
+        (timed.repartition(buckets, "src_acct", "window").write.bucketBy(buckets, "src_acct", "window")
+         .option("path", f"{folder}/transfers").saveAsTable(table))
+        steps = _follow(spark.table(table), start_acct, hold_us, f"{folder}/steps")
+    finally:
+        spark.conf.set(partitions, before)
+        spark.sql(f"DROP TABLE IF EXISTS {table}")  # The name alone; the files belong to the folder.
+    return steps.select("seq", *[c for c in columns[1:] if c in keep], F.col("step").cast("int").alias("step"))
+
+
+def _follow(timed: DataFrame, start_acct: str, hold_us: int, folder: str) -> DataFrame:
+    """The stored steps of the trail through ``timed``."""
+    spark = timed.sparkSession
     from_start = F.col("src_acct") == start_acct
     found, others, step = timed.where(from_start), timed.where(~from_start), 1
     while True:
-        found.select("seq", "dest_acct", "at", "window").write.parquet(f"{folder}/step={step}")
+        found.select(timed.columns).write.parquet(f"{folder}/step={step}")
         trail = spark.read.parquet(folder)
         if trail.where(F.col("step") == step).isEmpty():
-            return trail.select("seq", F.col("step").cast("int").alias("step"))
+            return trail
         reached = _reached(trail, step, hold_us).withColumnRenamed("acct", "src_acct")
         now = (F.col("at") > F.col("after")) | (F.col("at") <= F.col("until"))
         earlier = (F.col("at") > F.col("old_after")) | (F.col("at") <= F.col("old_until"))

@@ -89,3 +89,21 @@ def test_risk_signals_look_back_once_per_transaction(spark, data_root):
     """Values just before a transaction come from its own sums, so no row is multiplied."""
     plan = _plan(ledger.transaction_risk_signals(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("AS _carry#") == 1 and "Generate" not in plan
+
+
+def test_trail_shuffles_the_transfers_once(spark, data_root, monkeypatch):
+    """Every step reads the transfers where they are stored, in buckets of the join's key."""
+    plans = []
+    reached = trail._reached
+
+    def seen(steps, step, hold_us):
+        found = reached(steps, step, hold_us)
+        timed = spark.table(next(t.name for t in spark.catalog.listTables() if t.name.startswith("transfers_")))
+        plans.append(timed.join(found.withColumnRenamed("acct", "src_acct").hint("merge"), ["src_acct", "window"])
+                     ._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(trail, "_reached", seen)
+    ledger.money_trail(spark, os.path.join(data_root, "sf0.001"))
+    assert plans and all(p.count("hashpartitioning(src_acct") <= 1 and "Bucketed: true" in p for p in plans)
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("transfers_")]
