@@ -9,14 +9,53 @@ it costs the table and a short log, not every change since the start.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from lookback.operators.customers import latest_by_account
+from lookback.streaming.waiting_lookup import pack, unpack
 
 HOUR_MS = 3_600_000
+UPSERT = ("acct_number string, cif string, first_name string, last_name string, city string, "
+          "arrival_ms long, seq long")
+_COLUMNS = [column.split()[0] for column in UPSERT.split(", ")]
+
+
+def _latest(rows: pd.DataFrame) -> pd.DataFrame:
+    """The last row of every account by (arrival, feed position); of equal ones the last given."""
+    return rows.sort_values(["arrival_ms", "seq"]).drop_duplicates("acct_number", keep="last")
+
+
+class LatestCustomers(StatefulProcessor):
+    """The customer row that the lookups hold for each account of a group: the last usable
+    change, whatever order the changes arrive in.  Each micro-batch emits the new row of
+    every account whose row changed: an upsert log whose latest entry per account is the
+    current table.  A group holds many accounts, so a state call is shared by many rows."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.current = handle.getValueState("current", "data binary")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        new = None
+        for part in rows:
+            part = part[_COLUMNS]
+            new = _latest(part if new is None else pd.concat([new, part]))
+        new["changed"] = True
+        held = self.current.get()
+        if held is not None:
+            new = _latest(pd.concat([new, unpack(held[0]).assign(changed=False)]))
+        changed = new["changed"]
+        if changed.any():
+            self.current.update((pack(new[_COLUMNS]),))
+            yield new.loc[changed, _COLUMNS]
+
+    def close(self) -> None:
+        pass
 
 
 def with_write_time(upserts: DataFrame) -> DataFrame:

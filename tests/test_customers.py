@@ -1,11 +1,13 @@
 import math
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from lookback.plans import customers, customers_sql, feed_reports
 from lookback.operators import customers as ops
+from lookback.streaming.customer_table import LatestCustomers
 from tests.oracle import assert_matches_sql, duck_connection
 
 CASES = [
@@ -59,3 +61,30 @@ def test_capture_lag_percentiles_within_rank_error(spark, data_root):
             ranks = [i + 1 for i, v in enumerate(lags) if abs(v - value) < 1e-6]
             assert ranks, (row, q)
             assert min(abs(r - target) for r in ranks) <= 0.01 * n + 1e-9, (row, q)
+
+
+def test_one_state_call_handles_many_accounts():
+    """Made-up changes in two micro-batches, out of order: only accounts that changed come out."""
+    class Held:
+        value = None
+
+        def get(self):
+            return self.value
+
+        def update(self, value):
+            self.value = value
+
+    def changes(*rows):
+        return iter([pd.DataFrame([(acct, cif, None, None, None, ms, seq) for acct, cif, ms, seq in rows],
+                                  columns=["acct_number", "cif", "first_name", "last_name", "city", "arrival_ms", "seq"])])
+
+    table = LatestCustomers()
+    table.current = Held()
+
+    def upserts(*rows):
+        return {(r.acct_number, r.cif) for part in table.handleInputRows((0,), changes(*rows), None) for r in part.itertuples()}
+
+    assert upserts(("1", "a", 5, 2), ("1", "b", 5, 1), ("2", "c", 9, 3)) == {("1", "a"), ("2", "c")}
+    assert upserts(("2", "d", 8, 4), ("3", "e", 1, 5), ("1", "a", 5, 2)) == {("3", "e")}
+    assert upserts(("1", "a", 5, 2)) == set()
+    assert upserts(("2", "f", 9, 4)) == {("2", "f")}
