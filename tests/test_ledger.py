@@ -6,6 +6,8 @@ import random
 
 import pytest
 
+from lookback import schemas
+from lookback.operators import ledger as histories
 from lookback.operators import trail
 from lookback.plans import ledger, ledger_sql, topic_jobs
 from lookback.session import work_dir
@@ -56,6 +58,24 @@ def test_current_table_names_the_current_holders(spark, data_root, folder):
     assert sorted(found, key=repr) == sorted(want, key=repr) and any(r[-1] for r in found)
 
 
+def _customer_record(offset, op, cif, acct, name, lsn):
+    """A change record of a made-up customer."""
+    image = {"cif": cif, "acct_number": acct, "first_name": name, "last_name": None, "city": None}
+    payload = {"op": op, "before": image if op == "d" else None, "after": None if op == "d" else image, "source": {"lsn": lsn}}
+    return (None, bytearray(json.dumps({"payload": payload}).encode()), "customers", 0, offset, None, 0)
+
+
+def test_holders_parse_each_record_once_and_pass_over_incomplete_changes(spark):
+    rows = [_customer_record(0, "c", "1", "a", "Ada", 10), _customer_record(1, "u", None, "a", "Nobody", 90),
+            _customer_record(2, "u", "1", "b", "Late", None), _customer_record(3, "c", "2", "c", "Ben", 20),
+            _customer_record(4, "d", "2", "c", "Ben", 30), _customer_record(5, "c", "3", None, "Eve", 40),
+            _customer_record(6, "c", "4", "d", "Dan", None), (None, None, "customers", 0, 7, None, 0),
+            (None, bytearray(b"{"), "customers", 0, 8, None, 0)]
+    found = histories.account_holders(spark.createDataFrame(rows + rows, schemas.TOPIC_RECORD), schemas.CUSTOMER_ENVELOPE)
+    assert _plan(found).count("parseJson") == 1
+    assert [tuple(r) for r in found.collect()] == [("a", "1", "Ada")]
+
+
 @pytest.mark.parametrize("hold_ms", [1, 7, 50])
 def test_trail_equals_a_search_transfer_by_transfer(spark, hold_ms):
     """Made-up transfers at times around zero, many of them equal or exactly ``hold_ms`` apart."""
