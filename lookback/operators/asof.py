customer_erasure: look each account up once and carry fewer versions

Symptom: Removing deleted customers from the enriched table shuffled many times the bytes it reads.
Evidence: Every transaction was sent through the lookup four times, for its sender and receiver at arrival and again at the deadline. Accounts were cut into ten minutes, so nearly every transaction of a quiet account also needed a customer version carried to it: 8.9 million rows shuffled for 2.2 million transactions.
Fix: One probe per side now finds the version at arrival and the one at the deadline, in all lookups. For the erasure only busy accounts, found by one more scan of two columns, are cut into ten minutes; each other account has less than 0.5% of the rows and is cut into 30 days.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 840 -> 586 s, shuffle 6.38 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 2.09 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 570 -> 705 MB; at 6 GB of input CPU 3183 -> 2441 s, shuffle 38.88 -> 22.88 GB, spill 0.00 -> 0.00 GB, read 11.81 -> 12.70 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 872 -> 671 MB; with hot keys, at 1 GB of input CPU 749 -> 581 s, shuffle 5.89 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.95 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 638 -> 671 MB.

@@ -23,7 +23,9 @@ every version of the same millisecond count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lookback.functions.columns import floor_div
@@ -34,26 +36,44 @@ LONG_MAX = 2 ** 63 - 1
 # Ten minutes: a hot key's per-task window is capped at ten minutes of its traffic,
 # while the carry-in stage holds at most 144 rows per key and day.
 DEFAULT_BUCKET_MS = 600_000
+# Keys known not to be busy are cut into 30 days: most have few rows in ten minutes, and each
+# bucket needs a carried version of its own.
+QUIET_BUCKET_MS = 30 * 86_400_000
 
 _POS = ["_t", "_o1", "_o2"]
 
 
 def asof_last(probes: DataFrame, versions: DataFrame, *, key: str, value: str,
-              bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+              bucket_ms: int = DEFAULT_BUCKET_MS, busy: Sequence[str] | None = None,
+              within_ms: int = 0) -> DataFrame:
     """Attach to every probe the ``value`` of the last version at or before it.
 
     ``probes`` has ``key``, ``_t``, ``_o1``, ``_o2`` and any other columns, which are
     carried through.  ``versions`` has ``key``, ``_t``, ``_o1``, ``_o2`` and ``value``
     (usually a struct).  The result has the probe columns plus ``value``, null when
     no version precedes the probe.  Rows with a null key never match.
+
+    ``busy`` may name the keys that hold many of the rows.  Then only those are cut into
+    buckets of ``bucket_ms``, and all others into much wider ones, which shuffles less.  The
+    result does not depend on it.
+
+    With ``within_ms``, the column ``later`` holds the last version up to that long after the
+    probe, if it is another one than ``value``.
     """
+    def bucket(t: Column) -> Column:
+        narrow = floor_div(t, bucket_ms)
+        if busy is None:
+            return narrow
+        return F.when(F.col(key).isin(list(busy)), narrow).otherwise(floor_div(t, max(bucket_ms, QUIET_BUCKET_MS)))
+
     value_type = versions.schema[value].dataType
     probe_cols = [c for c in probes.columns if c not in (value, "_b", "_tag")]
 
-    p = probes.withColumn("_b", floor_div(F.col("_t"), bucket_ms)).withColumn("_tag", F.lit(2))
+    t = F.col("_t")
+    p = probes.withColumn("_b", bucket(t)).withColumn("_tag", F.lit(2))
     v = (versions.select(key, *_POS, value)
          .where(F.col(key).isNotNull())
-         .withColumn("_b", floor_div(F.col("_t"), bucket_ms))
+         .withColumn("_b", bucket(t))
          .withColumn("_tag", F.lit(1)))
 
     # Last version of every (key, bucket); partial aggregation keeps this small.
@@ -77,13 +97,20 @@ def asof_last(probes: DataFrame, versions: DataFrame, *, key: str, value: str,
                      F.lit(LONG_MIN).alias("_o2"),
                      F.col("_carry").alias(value), F.lit(0).alias("_tag")))
 
+    if within_ms:  # the last probes of a bucket also look at the first versions of the next
+        v = v.withColumn("_b", F.explode(F.sequence(bucket(t - within_ms), bucket(t))))
     rows = (p.unionByName(v, allowMissingColumns=True)
             .unionByName(carry, allowMissingColumns=True))
     w = (Window.partitionBy(key, "_b").orderBy(*_POS, "_tag")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (rows.withColumn(value, F.last(value, ignorenulls=True).over(w))
-            .where(F.col("_tag") == 2)
-            .select(*probe_cols, value))
+    found = rows.withColumn("_found", F.last(value, ignorenulls=True).over(w))
+    later = []
+    if within_ms:
+        in_time = Window.partitionBy(key, "_b").orderBy("_t").rangeBetween(Window.unboundedPreceding, within_ms)
+        last = F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*_POS))).over(in_time)
+        found = found.withColumn("_last", last)
+        later = [F.when(~F.col("_last").eqNullSafe(F.col("_found")), F.col("_last")).alias("later")]
+    return found.where(F.col("_tag") == 2).select(*probe_cols, F.col("_found").alias(value), *later)
 
 
 def next_in_key(rows: DataFrame, *, key: str, time: str, order: str, carry: list[str],

@@ -15,9 +15,9 @@ A transaction arriving at ``a`` has the deadline ``d = a + grace_ms``.
   deferred; else unmatched.  Rows without a receiver pass straight through.
 
 Because ``L`` is either ``a`` or ``d``, every answer is one of four as-of lookups:
-``v(src, a)``, ``v(src, d)``, ``v(dest, a)``, ``v(dest, d)``.  They are independent, so
-the transactions are exploded into up to four narrow probes, resolved together by
-one bucketed as-of pass (:mod:`lookback.operators.asof`), folded back per
+``v(src, a)``, ``v(src, d)``, ``v(dest, a)``, ``v(dest, d)``.  One probe per side finds both
+of its answers, so the transactions are exploded into up to two narrow probes, resolved
+together by one bucketed as-of pass (:mod:`lookback.operators.asof`), folded back per
 transaction by a hash-partitioned aggregate on the transaction id, and joined to
 the transaction columns once.  One row comes out per transaction, repeats included.
 """
@@ -38,7 +38,6 @@ DEFAULT_GRACE_MS = 5_000
 NO_KEY, IMMEDIATE, DEFERRED, UNMATCHED = "no_key", "immediate", "deferred", "unmatched"
 
 _SIDE_SRC, _SIDE_DEST = 0, 1
-_AT_ARRIVAL, _AT_DEADLINE = 0, 1
 
 
 def lookup_versions(customers: DataFrame, order: Sequence[str] = ("seq",), extra: Sequence[str] = ()) -> DataFrame:
@@ -67,7 +66,8 @@ def resolve_lookups(transactions: DataFrame, customers: DataFrame, *,
                     id_cols: Sequence[str] = ("seq",),
                     version_order: Sequence[str] = ("seq",),
                     version_extra: Sequence[str] = (),
-                    bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+                    bucket_ms: int = DEFAULT_BUCKET_MS,
+                    busy: Sequence[str] | None = None) -> DataFrame:
     """Both lookups for every transaction.
 
     ``transactions`` needs ``id_cols`` (unique per row), ``arrival_ms``, ``src_acct``
@@ -79,41 +79,36 @@ def resolve_lookups(transactions: DataFrame, customers: DataFrame, *,
     ``dest_match``, ``emitted_ms`` and ``dest_version``.  A version struct holds
     ``cif``, ``name``, ``version_ms``, ``version_o1``, ``version_o2`` and the columns
     ``version_extra`` of ``customers``; it is null when the lookup found nothing.
+
+    ``busy`` may name the accounts with many transactions, so that the others are looked up
+    with less shuffling (see :func:`asof_last`).
     """
     if grace_ms < 0:
         raise ValueError("grace_ms must be >= 0")
     ids = list(id_cols)
     versions = lookup_versions(customers, version_order, version_extra)
 
-    a = F.col("arrival_ms").cast("long")
-    specs = [(_SIDE_SRC, _AT_ARRIVAL, "src_acct", a), (_SIDE_DEST, _AT_ARRIVAL, "dest_acct", a)]
-    if grace_ms > 0:
-        specs += [(_SIDE_SRC, _AT_DEADLINE, "src_acct", a + F.lit(grace_ms)),
-                  (_SIDE_DEST, _AT_DEADLINE, "dest_acct", a + F.lit(grace_ms))]
-    probe_array = F.array(*[
-        F.struct(F.lit(side).alias("side"), F.lit(at).alias("at"),
-                 F.col(acct).alias("_k"), t.alias("_t"))
-        for side, at, acct, t in specs])
+    probe_array = F.array(*[F.struct(F.lit(side).alias("side"), F.col(acct).alias("_k"))
+                            for side, acct in ((_SIDE_SRC, "src_acct"), (_SIDE_DEST, "dest_acct"))])
     probes = (transactions
-              .select(*ids, F.explode(probe_array).alias("_p"))
-              .select(*ids, "_p.*")
+              .select(*ids, F.col("arrival_ms").cast("long").alias("_t"), F.explode(probe_array).alias("_p"))
+              .select(*ids, "_t", "_p.*")
               .where(F.col("_k").isNotNull())
               .withColumn("_o1", F.lit(LONG_MAX))
               .withColumn("_o2", F.lit(LONG_MAX)))
 
-    found = asof_last(probes, versions, key="_k", value="_v", bucket_ms=bucket_ms)
+    found = asof_last(probes, versions, key="_k", value="_v", bucket_ms=bucket_ms, busy=busy, within_ms=grace_ms)
 
-    def pick(side: int, at: int) -> Column:
-        return F.max(F.when((F.col("side") == side) & (F.col("at") == at), F.col("_v")))
+    def pick(side: int, version: str) -> Column:
+        return F.max(F.when(F.col("side") == side, F.col(version)))
 
+    sides = {"src": _SIDE_SRC, "dest": _SIDE_DEST}
     folded = found.groupBy(*ids).agg(
-        pick(_SIDE_SRC, _AT_ARRIVAL).alias("_src_a"),
-        pick(_SIDE_DEST, _AT_ARRIVAL).alias("_dest_a"),
-        *([pick(_SIDE_SRC, _AT_DEADLINE).alias("_src_d"),
-           pick(_SIDE_DEST, _AT_DEADLINE).alias("_dest_d")] if grace_ms > 0 else []))
-    if grace_ms == 0:
-        folded = (folded.withColumn("_src_d", F.col("_src_a"))
-                  .withColumn("_dest_d", F.col("_dest_a")))
+        *[pick(side, "_v").alias(f"_{name}_a") for name, side in sides.items()],
+        *([pick(side, "later").alias(f"_{name}_later") for name, side in sides.items()] if grace_ms > 0 else []))
+    folded = folded.select(*ids, "_src_a", "_dest_a", *[
+        (F.coalesce(f"_{name}_later", f"_{name}_a") if grace_ms > 0 else F.col(f"_{name}_a")).alias(f"_{name}_d")
+        for name in sides])
 
     joined = transactions.join(folded, on=ids, how="left")
     return classify(joined, grace_ms)

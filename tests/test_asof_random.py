@@ -38,3 +38,22 @@ def test_asof_matches_brute_force(spark):
             want = None if key is None else _brute(
                 [v for v in versions if v[0] is not None], key, t, o1)
             assert got[pid] == want, (width, pid, key, t, o1)
+
+
+def test_later_versions_match_brute_force(spark):
+    """Also across the edges of buckets, with equal times and whichever keys count as busy."""
+    rng = random.Random(11)
+    keys = ["a", "b", "c", None]
+    versions = [(rng.choice(keys), rng.randint(-50, 5000) // 3 * 3, i, f"v{i}") for i in range(300)]
+    probes = [(j, rng.choice(keys), rng.randint(-60, 5100)) for j in range(600)]
+    vdf = spark.createDataFrame(versions, "_k string, _t long, _o1 long, v string").withColumn("_o2", F.lit(0).cast("long"))
+    pdf = spark.createDataFrame(probes, "pid long, _k string, _t long").withColumns(
+        {"_o1": F.lit(LONG_MAX), "_o2": F.lit(LONG_MAX)})
+    known = [v for v in versions if v[0] is not None]
+    for width, within, busy in ((7, 20, None), (100, 30, ["a"]), (100_000, 9, []), (50, 50, ["a", "b", "c"])):
+        got = {r.pid: (r.v, r.later) for r in asof_last(
+            pdf, vdf, key="_k", value="v", bucket_ms=width, busy=busy, within_ms=within).select("pid", "v", "later").collect()}
+        assert len(got) == len(probes) and any(later for _, later in got.values())
+        for pid, key, t in probes:
+            now, then = _brute(known, key, t, LONG_MAX), _brute(known, key, t + within, LONG_MAX)
+            assert got[pid] == (now, None if then == now else then), (width, pid, key, t)

@@ -1,5 +1,7 @@
 from pyspark.sql import functions as F
 
+from lookback.operators import lookup
+from lookback.operators.corrections import erase_deleted
 from lookback.operators.lookup import enrich, resolve_lookups
 from tests.fixtures import build_case_tables
 
@@ -25,6 +27,15 @@ def test_bucket_width_does_not_change_results(spark):
         assert sorted(enrich(trx, cust, bucket_ms=width).select(cols).collect()) == base
 
 
+def test_each_account_of_a_transaction_is_probed_once(spark, monkeypatch):
+    """The wait's answer comes from the same probe, so that half as many rows are shuffled."""
+    seen, asof_last = [], lookup.asof_last
+    monkeypatch.setattr(lookup, "asof_last", lambda probes, *rest, **named: seen.append(probes) or asof_last(probes, *rest, **named))
+    trx, cust, _ = build_case_tables(spark)
+    erase_deleted(trx, cust)
+    assert seen[0].count() == trx.selectExpr("count(src_acct) + count(dest_acct)").first()[0]
+
+
 def test_package_entry_point_matches_operator(spark):
     import lookback
     trx, cust, _ = build_case_tables(spark)
