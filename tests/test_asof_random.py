@@ -57,3 +57,15 @@ def test_later_versions_match_brute_force(spark):
         for pid, key, t in probes:
             now, then = _brute(known, key, t, LONG_MAX), _brute(known, key, t + within, LONG_MAX)
             assert got[pid] == (now, None if then == now else then), (width, pid, key, t)
+
+
+def test_rows_looked_up_a_fixed_time_back_match_brute_force(spark):
+    rng = random.Random(13)
+    rows = [(i, rng.choice(["a", "b", "c", None]), rng.randint(-300, 3000)) for i in range(500)]
+    df = spark.createDataFrame(rows, "id long, _k string, _t long").withColumn("_o2", F.lit(0).cast("long"))
+    versions = df.select("_k", "_t", F.col("id").alias("_o1"), "_o2", F.col("id").alias("v"))
+    known = [(k, t, i, i) for i, k, t in rows if k is not None]
+    for width, lag in ((10, 10), (10, 200), (100, 400), (50, 0)):
+        probes = df.select("id", "_k", (F.col("_t") - lag).alias("_t"), F.lit(LONG_MAX).alias("_o1"), F.lit(LONG_MAX).alias("_o2"))
+        got = asof_last(probes, versions, key="_k", value="v", bucket_ms=width, lag_ms=lag).select("id", "v").collect()
+        assert sorted(map(tuple, got)) == [(i, _brute(known, k, t - lag, LONG_MAX)) for i, k, t in rows]

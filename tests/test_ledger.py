@@ -109,6 +109,8 @@ def test_risk_signals_look_back_once_per_transaction(spark, data_root):
     """Values just before a transaction come from its own sums, so no row is multiplied."""
     plan = _plan(ledger.transaction_risk_signals(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("AS _carry#") == 1 and "Generate" not in plan
+    # Four reads of the stored history, and one of the transactions without a sender.
+    assert plan.count("Relation") == 5
 
 
 def test_trail_shuffles_the_transfers_once(spark, data_root, monkeypatch):
